@@ -33,8 +33,13 @@ def _fields(text: Column, pattern: str, groups: str) -> Column:
     return F.split(F.regexp_replace(text, pattern, groups), "\u0001")
 
 
+def _at(parts: Column, idx: int) -> Column:
+    # get(): null rather than an error when the value did not match and has no groups.
+    return F.get(parts, idx)
+
+
 def _int_at(parts: Column, idx: int) -> Column:
-    g = parts.getItem(idx)
+    g = _at(parts, idx)
     return F.when(g != "", g.cast("int"))
 
 
@@ -48,10 +53,10 @@ def _assemble(text: Column, pattern: str, groups: str, zone_of, has_fraction: bo
     year, month, day = _int_at(parts, 0), _int_at(parts, 1), _int_at(parts, 2)
     hour = F.coalesce(_int_at(parts, 3), F.lit(0))
     minute = F.coalesce(_int_at(parts, 4), F.lit(0))
-    second_text = F.coalesce(F.nullif(parts.getItem(5), F.lit("")), F.lit("0"))
+    second_text = F.coalesce(F.nullif(_at(parts, 5), F.lit("")), F.lit("0"))
     if has_fraction:
         # Keep microseconds; further digits are below the timestamp's resolution.
-        second_text = F.concat(second_text, F.substring(parts.getItem(6), 1, 7))
+        second_text = F.concat(second_text, F.coalesce(F.substring(_at(parts, 6), 1, 7), F.lit("")))
     seconds = second_text.cast("decimal(8,6)")
     in_range = (hour <= 23) & (minute <= 59) & (seconds < 60)
     ts = F.try_make_timestamp(year, month, day, hour, minute, seconds, zone_of(parts))
@@ -87,7 +92,7 @@ def parse_bar_time(text: Column, offset: str = OFFSET_APPLY) -> Column:
     trimmed = F.trim(text)
     if offset == OFFSET_APPLY:
         def zone_of(parts: Column) -> Column:
-            return _zone_from_offset(parts.getItem(7))
+            return _zone_from_offset(F.coalesce(_at(parts, 7), F.lit("")))
     elif offset == OFFSET_DISCARD:
         def zone_of(parts: Column) -> Column:
             return F.lit("UTC")
