@@ -11,73 +11,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, optional time of day with optional fraction, optional UTC offset.
-# Groups: 1 year, 2 month, 3 day, 4 separator, 5 hour, 6 minute, 7 second, 8 fraction, 9 offset.
-_FLEXIBLE = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:([ T])(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
-)
+# Date, optional time of day with optional fraction, optional UTC offset ("Z" or "+hh:mm").
+_FLEXIBLE = r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{1,2}:\d{1,2}:\d{1,2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?$"
 # The warehouse's two formats: "yyyy-M-d H:m:s" or "yyyy-M-d", nothing else.
-_WAREHOUSE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:( )(\d{1,2}):(\d{1,2}):(\d{1,2}))?$"
+_WAREHOUSE = r"^\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{1,2}:\d{1,2})?$"
+
+# Datetime patterns applied once a value has passed the matching regex above.  The
+# regex fixes the shape (four-digit year, one- or two-digit fields); the pattern
+# checks that the date and time exist (no 2025-02-30, no 24:00:00).
+_SPACE_FORM = "yyyy-M-d[ H:m:s[.SSSSSS][XXX]]"
+_T_FORM = "yyyy-M-d'T'H:m:s[.SSSSSS][XXX]"
+_WAREHOUSE_FORMS = ("yyyy-M-d H:m:s", "yyyy-M-d")
 
 OFFSET_APPLY = "apply"
 OFFSET_DISCARD = "discard"
 
 
-def _fields(text: Column, pattern: str, groups: str) -> Column:
-    """All wanted regex groups of one match, as an array of strings ('' when absent).
-
-    One ``regexp_replace`` pass rewrites a matching value into its groups joined by
-    a control character, so each value is matched once rather than once per field.
-    """
-    return F.split(F.regexp_replace(text, pattern, groups), "\u0001")
-
-
-def _at(parts: Column, idx: int) -> Column:
-    # get(): null rather than an error when the value did not match and has no groups.
-    return F.get(parts, idx)
-
-
-def _int_at(parts: Column, idx: int) -> Column:
-    g = _at(parts, idx)
-    return F.when(g != "", g.cast("int"))
-
-
-def _assemble(text: Column, pattern: str, groups: str, zone_of, has_fraction: bool) -> Column:
-    """Build a timestamp from the regex groups; null on any impossible field.
-
-    ``groups`` lists, in order: year, month, day, hour, minute, second, then the
-    fraction and the offset when the pattern has them.
-    """
-    parts = _fields(text, pattern, groups)
-    year, month, day = _int_at(parts, 0), _int_at(parts, 1), _int_at(parts, 2)
-    hour = F.coalesce(_int_at(parts, 3), F.lit(0))
-    minute = F.coalesce(_int_at(parts, 4), F.lit(0))
-    second_text = F.coalesce(F.nullif(_at(parts, 5), F.lit("")), F.lit("0"))
-    if has_fraction:
-        # Keep microseconds; further digits are below the timestamp's resolution.
-        second_text = F.concat(second_text, F.coalesce(F.substring(_at(parts, 6), 1, 7), F.lit("")))
-    seconds = second_text.cast("decimal(8,6)")
-    in_range = (hour <= 23) & (minute <= 59) & (seconds < 60)
-    ts = F.try_make_timestamp(year, month, day, hour, minute, seconds, zone_of(parts))
-    return F.when(text.rlike(pattern) & in_range, ts)
-
-
-def _zone_from_offset(offset: Column) -> Column:
-    """'+05:30', '+0530', '+05' or 'Z' as a zone id that make_timestamp accepts."""
-    sign = F.substring(offset, 1, 1)
-    digits = F.regexp_replace(offset, r"[^0-9]", "")
-    hh = F.substring(digits, 1, 2)
-    mm = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2)).otherwise(F.lit("00"))
-    return (
-        F.when((offset == "") | (offset == "Z"), F.lit("UTC"))
-        .otherwise(F.concat(sign, hh, F.lit(":"), mm))
-    )
-
-
-_SEP = "\u0001"
-_FLEXIBLE_GROUPS = _SEP.join(["$1", "$2", "$3", "$5", "$6", "$7", "$8", "$9"])
-_WAREHOUSE_GROUPS = _SEP.join(["$1", "$2", "$3", "$5", "$6", "$7"])
+def _parse(text: Column, patterns) -> Column:
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
 
 
 def parse_bar_time(text: Column, offset: str = OFFSET_APPLY) -> Column:
@@ -87,18 +38,18 @@ def parse_bar_time(text: Column, offset: str = OFFSET_APPLY) -> Column:
     by a space or ``T`` and ``H:m:s`` with an optional fraction and an optional UTC
     offset.  With ``offset="apply"`` the offset converts the value to UTC (an
     instant); with ``offset="discard"`` the wall clock is kept.  A value without an
-    offset is UTC.  Anything else gives null.
+    offset is read in the session time zone, which the jobs pin to UTC.  Anything
+    else gives null.  Digits of a fraction beyond microseconds are dropped.
     """
-    trimmed = F.trim(text)
-    if offset == OFFSET_APPLY:
-        def zone_of(parts: Column) -> Column:
-            return _zone_from_offset(F.coalesce(_at(parts, 7), F.lit("")))
-    elif offset == OFFSET_DISCARD:
-        def zone_of(parts: Column) -> Column:
-            return F.lit("UTC")
-    else:
+    if offset not in (OFFSET_APPLY, OFFSET_DISCARD):
         raise ValueError(f"offset must be 'apply' or 'discard', not {offset!r}")
-    return _assemble(trimmed, _FLEXIBLE, _FLEXIBLE_GROUPS, zone_of, has_fraction=True)
+    trimmed = F.trim(text)
+    value = F.when(trimmed.contains("."), F.regexp_replace(trimmed, r"(\.\d{6})\d+", "$1")).otherwise(trimmed)
+    if offset == OFFSET_DISCARD:
+        value = F.regexp_replace(value, r"(?:Z|[+-]\d{2}:\d{2})$", "")
+    # One pattern per value: a failed parse is costly, so pick the form by its separator.
+    parsed = F.when(value.contains("T"), _parse(value, (_T_FORM,))).otherwise(_parse(value, (_SPACE_FORM,)))
+    return F.when(trimmed.rlike(_FLEXIBLE), parsed)
 
 
 def parse_warehouse_time(text: Column) -> Column:
@@ -108,7 +59,10 @@ def parse_warehouse_time(text: Column) -> Column:
     time.  ``T`` separators, fractions and offsets are rejected.  Read as UTC.
     """
     trimmed = F.trim(text)
-    return _assemble(trimmed, _WAREHOUSE, _WAREHOUSE_GROUPS, lambda parts: F.lit("UTC"), has_fraction=False)
+    parsed = F.when(trimmed.contains(":"), _parse(trimmed, _WAREHOUSE_FORMS[:1])).otherwise(
+        _parse(trimmed, _WAREHOUSE_FORMS[1:])
+    )
+    return F.when(trimmed.rlike(_WAREHOUSE), parsed)
 
 
 def epoch_to_ts(seconds: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from barsignals.config import utc
 from barsignals.functions import OFFSET_APPLY, OFFSET_DISCARD, parse_warehouse_time
 from barsignals.plans import analytics, backfill, catalog, incremental, publish, quality
-from barsignals.plans.bars import stored_bars, valid_stored_lines
+from barsignals.operators.series import SplitPolicy
+from barsignals.plans.bars import bar_split, stored_bars, valid_stored_lines
 from barsignals.session import job_folder, use_utc
 from barsignals.sources import payloads, storage, vendor
 from barsignals.sources.landed import distinct_responses, listed_symbols, read_table, stored_lines
@@ -38,37 +39,50 @@ def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_bars(read_table(spark, data_dir, "price_files"))
 
 
+def _bars_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SplitPolicy]:
+    """Stored bars and the split policy for their hot series, found from raw line counts."""
+    use_utc(spark)
+    price_files = read_table(spark, data_dir, "price_files")
+    return stored_bars(price_files), bar_split(price_files)
+
+
 # ---------------------------------------------------------------- signal reports
 
 
 def crossover_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """20/50-bar averages, flags and direction for every stored bar."""
-    return analytics.crossover_signals(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.crossover_signals(bars, split=split)
 
 
 def crossover_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Buy and Sell bar of the stored history (20/50 bars)."""
-    return analytics.crossover_history(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.crossover_history(bars, split=split)
 
 
 def crossover_signals_10_30_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full signal history with 10- and 30-bar windows."""
-    return analytics.crossover_signals(_bars(spark, data_dir), 10, 30)
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.crossover_signals(bars, 10, 30, split=split)
 
 
 def definition_disagreements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars where the full-window and warm-up definitions disagree."""
-    return analytics.definition_disagreements(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.definition_disagreements(bars, split=split)
 
 
 def crossover_counts_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys, sells and bars per symbol and year."""
-    return analytics.crossover_counts_by_year(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.crossover_counts_by_year(bars, split=split)
 
 
 def last_crossing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's most recent crossover."""
-    return analytics.last_crossing(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.last_crossing(bars, split=split)
 
 
 def symbol_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,34 +92,39 @@ def symbol_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close-to-close returns of every stored bar."""
-    return analytics.bar_returns(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.bar_returns(bars, split=split)
 
 
 def market_breadth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of symbols with the short average above the long one."""
-    return analytics.market_breadth(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.market_breadth(bars, split=split)
 
 
 def spread_percentiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily approximate percentiles of the relative average spread."""
-    return analytics.spread_percentiles_approx(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.spread_percentiles_approx(bars, split=split)
 
 
 def crossover_trade_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buy-to-sell trades of the crossover signal per symbol."""
-    return analytics.crossover_trade_returns(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.crossover_trade_returns(bars, split=split)
 
 
 def window_grid_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading result per symbol for short windows 10/20/30 and long windows 50/100/200."""
-    return analytics.window_grid_backtest(_bars(spark, data_dir))
+    bars, split = _bars_and_split(spark, data_dir)
+    return analytics.window_grid_backtest(bars, split=split)
 
 
 def missed_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossovers of the publish period that the signal log never recorded."""
-    bars = _bars(spark, data_dir)
+    bars, split = _bars_and_split(spark, data_dir)
     log = read_table(spark, data_dir, "signal_log")
-    return analytics.missed_crossings(bars, log, PUBLISH_START, PUBLISH_END)
+    return analytics.missed_crossings(bars, log, PUBLISH_START, PUBLISH_END, split)
 
 
 def last_n_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +197,7 @@ def prices_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warm-up signal view over the prices view, registered as ``maco_view``."""
     (price_files,) = _tables(spark, data_dir, "price_files")
-    view = catalog.signal_view(price_files)
+    view = catalog.signal_view(price_files, bar_split(price_files))
     view.createOrReplaceTempView("maco_view")
     return view
 
@@ -186,7 +205,8 @@ def signal_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace and signal table, and (re)register the line table and both views."""
     (price_files,) = _tables(spark, data_dir, "price_files")
-    return catalog.register_catalog(spark, price_files, "barsignals", job_folder(spark, "maco_signals"))
+    location = job_folder(spark, "maco_signals")
+    return catalog.register_catalog(spark, price_files, "barsignals", location, bar_split(price_files))
 
 
 # ---------------------------------------------------------------- provider responses
@@ -395,7 +415,7 @@ def signal_log_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_log_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged signals that no longer match the current stored bars."""
     log, price_files = _tables(spark, data_dir, "signal_log", "price_files")
-    return publish.signal_log_drift(log, stored_bars(price_files))
+    return publish.signal_log_drift(log, stored_bars(price_files), bar_split(price_files))
 
 
 # ---------------------------------------------------------------- sinks

@@ -29,11 +29,16 @@ IS_CONTEXT = "_is_context"
 
 @dataclass(frozen=True)
 class SplitPolicy:
-    """When and how finely to split a hot series."""
+    """When and how finely to split a hot series.
+
+    ``hot`` may carry an already known list of ``(key, chunk width in
+    microseconds)``; otherwise the keys are found by counting the input.
+    """
 
     hot_rows: int = DEFAULTS.hot_series_rows
     max_hot: int = DEFAULTS.max_hot_series
     chunk_rows: int = DEFAULTS.chunk_rows
+    hot: tuple[tuple[object, int], ...] | None = None
 
 
 def hot_series_widths(
@@ -42,7 +47,13 @@ def hot_series_widths(
     """Keys with more than ``policy.hot_rows`` rows and a chunk width in microseconds.
 
     The width spreads the key's time span over about ``rows / chunk_rows`` chunks.
+    A table with fewer rows than the threshold cannot hold a hot key, which a
+    metadata-only count settles without reading any column.
     """
+    if policy.hot is not None:
+        return list(policy.hot)
+    if df.count() <= policy.hot_rows:
+        return []
     stats = (
         df.groupBy(key)
         .agg(

@@ -17,24 +17,28 @@ from barsignals.operators.signals import FULL, PARTIAL, add_crossover
 SIGNAL_COLUMNS = ["symbol", "ts", "c", "sma_s", "sma_l", "buy_signal", "sell_signal", "direction"]
 
 
-def crossover_signals(bars: DataFrame, short: int = DEFAULTS.short_window, long: int = DEFAULTS.long_window) -> DataFrame:
+def crossover_signals(
+    bars: DataFrame, short: int = DEFAULTS.short_window, long: int = DEFAULTS.long_window, split: SplitPolicy | None = SplitPolicy()
+) -> DataFrame:
     """Every bar with its averages, flags and direction (full-window definition)."""
-    return add_crossover(bars.select("symbol", "ts", "c"), short, long, FULL).select(*SIGNAL_COLUMNS)
+    return add_crossover(bars.select("symbol", "ts", "c"), short, long, FULL, split=split).select(*SIGNAL_COLUMNS)
 
 
-def crossover_history(bars: DataFrame, short: int = DEFAULTS.short_window, long: int = DEFAULTS.long_window) -> DataFrame:
+def crossover_history(
+    bars: DataFrame, short: int = DEFAULTS.short_window, long: int = DEFAULTS.long_window, split: SplitPolicy | None = SplitPolicy()
+) -> DataFrame:
     """Only the bars that are a Buy or a Sell."""
-    sig = crossover_signals(bars, short, long)
+    sig = crossover_signals(bars, short, long, split)
     return sig.where(F.col("direction") != "Hold").select("symbol", "ts", "direction", "c", "sma_s", "sma_l")
 
 
-def definition_disagreements(bars: DataFrame) -> DataFrame:
+def definition_disagreements(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Bars where the full-window and warm-up definitions flag differently (null differs from false)."""
     base = bars.select("symbol", "ts", "c")
-    full = add_crossover(base, warmup=FULL).select(
+    full = add_crossover(base, warmup=FULL, split=split).select(
         "symbol", "ts", F.col("buy_signal").alias("full_buy"), F.col("sell_signal").alias("full_sell")
     )
-    partial = add_crossover(base, warmup=PARTIAL).select(
+    partial = add_crossover(base, warmup=PARTIAL, split=split).select(
         "symbol", "ts", F.col("buy_signal").alias("partial_buy"), F.col("sell_signal").alias("partial_sell")
     )
     both = full.join(partial, ["symbol", "ts"])
@@ -44,9 +48,9 @@ def definition_disagreements(bars: DataFrame) -> DataFrame:
     return both.where(differs).select("symbol", "ts", "full_buy", "full_sell", "partial_buy", "partial_sell")
 
 
-def crossover_counts_by_year(bars: DataFrame) -> DataFrame:
+def crossover_counts_by_year(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Per symbol and UTC calendar year: bars, buys and sells."""
-    sig = crossover_signals(bars)
+    sig = crossover_signals(bars, split=split)
     return sig.groupBy("symbol", F.year(utc_date(F.col("ts"))).alias("year")).agg(
         F.count(F.lit(1)).alias("bars"),
         F.count_if(F.col("buy_signal")).alias("buys"),
@@ -54,9 +58,9 @@ def crossover_counts_by_year(bars: DataFrame) -> DataFrame:
     )
 
 
-def last_crossing(bars: DataFrame) -> DataFrame:
+def last_crossing(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Each symbol's latest Buy or Sell, and how many bars it has had since."""
-    sig = crossover_signals(bars)
+    sig = crossover_signals(bars, split=split)
     last = (
         sig.where(F.col("direction") != "Hold")
         .groupBy("symbol")
@@ -102,16 +106,16 @@ def bar_returns(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> D
     return out.select("symbol", "ts", "c", ret.alias("ret"))
 
 
-def _daily_last(bars: DataFrame) -> DataFrame:
+def _daily_last(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Each symbol's last bar of every UTC day, with its exact average comparison."""
-    sig = add_crossover(bars.select("symbol", "ts", "c"), keep_comparison=True)
+    sig = add_crossover(bars.select("symbol", "ts", "c"), keep_comparison=True, split=split)
     with_day = sig.withColumn("day", utc_date(F.col("ts")))
     return keep_last(with_day, ["symbol", "day"], ["ts"], ["sma_s", "sma_l", "_cmp"])
 
 
-def market_breadth(bars: DataFrame) -> DataFrame:
+def market_breadth(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Per UTC day, the share of symbols whose short average is above the long one."""
-    daily = _daily_last(bars).where(F.col("sma_s").isNotNull() & F.col("sma_l").isNotNull())
+    daily = _daily_last(bars, split).where(F.col("sma_s").isNotNull() & F.col("sma_l").isNotNull())
     agg = daily.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("_cmp") > 0).alias("above"),
@@ -119,9 +123,9 @@ def market_breadth(bars: DataFrame) -> DataFrame:
     return agg.select("day", "n", "above", (F.col("above") / F.col("n")).alias("share"))
 
 
-def spread_percentiles_approx(bars: DataFrame, accuracy: int = 10000) -> DataFrame:
+def spread_percentiles_approx(bars: DataFrame, accuracy: int = 10000, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Per UTC day, approximate 10th/50th/90th percentiles of ``sma_s / sma_l - 1`` across symbols."""
-    daily = _daily_last(bars)
+    daily = _daily_last(bars, split)
     spread = F.when(F.col("sma_l") != 0, F.col("sma_s") / F.col("sma_l") - F.lit(1.0))
     spreads = daily.select("day", spread.alias("spread")).where(F.col("spread").isNotNull())
     q = F.percentile_approx("spread", [0.1, 0.5, 0.9], accuracy)
@@ -129,9 +133,9 @@ def spread_percentiles_approx(bars: DataFrame, accuracy: int = 10000) -> DataFra
     return agg.select("day", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def crossover_trade_returns(bars: DataFrame) -> DataFrame:
+def crossover_trade_returns(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Long trades opened on a Buy and closed on the next Sell, per symbol."""
-    events = crossover_signals(bars).where(F.col("direction") != "Hold").select("symbol", "ts", "c", "direction")
+    events = crossover_signals(bars, split=split).where(F.col("direction") != "Hold").select("symbol", "ts", "c", "direction")
     return trades(events)
 
 
@@ -139,15 +143,17 @@ GRID_SHORT = (10, 20, 30)
 GRID_LONG = (50, 100, 200)
 
 
-def window_grid_backtest(bars: DataFrame, shorts=GRID_SHORT, longs=GRID_LONG) -> DataFrame:
+def window_grid_backtest(bars: DataFrame, shorts=GRID_SHORT, longs=GRID_LONG, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Closed trades and growth per symbol for every short/long window pair."""
     pairs = [(s, lg) for s in shorts for lg in longs]
-    return grid_results(bars, pairs)
+    return grid_results(bars, pairs, split)
 
 
-def missed_crossings(bars: DataFrame, signal_log: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def missed_crossings(
+    bars: DataFrame, signal_log: DataFrame, start: dt.datetime, end: dt.datetime, split: SplitPolicy | None = SplitPolicy()
+) -> DataFrame:
     """Signals with ``start <= ts < end`` that no log row records with the same symbol, ts and direction."""
-    events = crossover_history(bars).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
+    events = crossover_history(bars, split=split).where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     logged = signal_log.select("symbol", "ts", "direction")
     return events.select("symbol", "ts", "direction").join(logged, ["symbol", "ts", "direction"], "left_anti")
 

@@ -1,7 +1,7 @@
 -- backfill_history: DuckDB statement of the same result, over the landed tables as views.
 WITH vd_raw AS (
   SELECT symbol, seq, date AS _text, date, open, high, low, close, volume,
-         regexp_extract(trim(date), '^(\d{4})-(\d{1,2})-(\d{1,2})(?:([ T])(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?(Z|[+-]\d{2}(?::?\d{2})?)?)?$', ['y', 'mo', 'd', 'sep', 'hh', 'mi', 'ss', 'frac', 'off']) AS p
+         regexp_extract(trim(date), '^(\d{4})-(\d{1,2})-(\d{1,2})(?:([ T])(\d{1,2}):(\d{1,2}):(\d{1,2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?$', ['y', 'mo', 'd', 'sep', 'hh', 'mi', 'ss', 'frac', 'off']) AS p
   FROM vendor_history
 ),
 vd_parts AS (

@@ -72,32 +72,37 @@ def incoming_bars(candle_responses: DataFrame, universe: DataFrame | None = None
 
 
 def _merge_input(stored_lines: DataFrame, incoming: DataFrame) -> DataFrame:
+    extra = ["_k"] if "_k" in stored_lines.columns else []
     stored = stored_lines.select(
-        "symbol", "ts", *BAR_VALUES,
+        "symbol", "ts", *BAR_VALUES, *extra,
         F.lit(0).alias("_prio"), F.lit(0).cast("long").alias("batch_id"),
         F.lit(0).cast("long").alias("response_id"), F.col("line_no").alias("_seq"),
     )
     new = incoming.select(
-        "symbol", "ts", *BAR_VALUES,
+        "symbol", "ts", *BAR_VALUES, *extra,
         F.lit(1).alias("_prio"), "batch_id", "response_id", F.col("pos").cast("long").alias("_seq"),
     )
     return stored.unionByName(new)
 
 
 def upsert_bars(price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame) -> DataFrame:
-    """The stored bars of listed symbols after merging every decodable response."""
+    """The stored bars of listed symbols after merging every decodable response.
+
+    One aggregation does both cases: lines of symbols that received nothing are
+    grouped by their own line number (so each passes through unchanged, repeated
+    times included), lines of touched symbols and the incoming bars by time only.
+    """
     listed = listed_symbols(universe)
     lines = valid_stored_lines(price_files).join(listed, "symbol", "left_semi")
     incoming = incoming_bars(candle_responses, universe)
-    touched = incoming.select("symbol").distinct()
-    untouched = lines.join(touched, "symbol", "left_anti").select("symbol", "ts", *BAR_VALUES)
-    merged = keep_last(
-        _merge_input(lines.join(touched, "symbol", "left_semi"), incoming),
-        ["symbol", "ts"],
-        MERGE_ORDER,
-        list(BAR_VALUES),
-    ).select("symbol", "ts", *BAR_VALUES)
-    return untouched.unionByName(merged)
+    touched = incoming.select("symbol").distinct().withColumn("_touched", F.lit(True))
+    flagged = lines.join(touched, "symbol", "left")
+    stored_part = flagged.withColumn(
+        "_k", F.when(F.col("_touched"), F.lit(0).cast("long")).otherwise(F.col("line_no"))
+    ).drop("_touched")
+    merged_input = _merge_input(stored_part, incoming.withColumn("_k", F.lit(0).cast("long")))
+    merged = keep_last(merged_input, ["symbol", "ts", "_k"], MERGE_ORDER, list(BAR_VALUES))
+    return merged.select("symbol", "ts", *BAR_VALUES)
 
 
 def update_report(

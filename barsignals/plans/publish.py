@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barsignals.config import DEFAULTS, SIGNAL_LOG_COLUMNS
 from barsignals.functions import utc_date
 from barsignals.operators.dedupe import keep_last
+from barsignals.operators.series import SplitPolicy
 from barsignals.operators.signals import FULL, add_crossover
 from barsignals.plans.analytics import crossover_signals, last_n_bars
 from barsignals.sources.landed import listed_symbols
@@ -98,12 +99,12 @@ def signal_log_latest(signal_log: DataFrame) -> DataFrame:
     return latest.join(copies, ["symbol", "ts"]).select(*SIGNAL_LOG_COLUMNS, "copies")
 
 
-def signal_log_drift(signal_log: DataFrame, bars: DataFrame) -> DataFrame:
+def signal_log_drift(signal_log: DataFrame, bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Logged (symbol, ts) whose current bar is gone, or whose direction or close changed."""
     logged = signal_log_latest(signal_log).select(
         "symbol", "ts", F.col("direction").alias("logged_direction"), F.col("close").alias("logged_close")
     )
-    current = crossover_signals(bars).select(
+    current = crossover_signals(bars, split=split).select(
         "symbol", "ts", F.col("direction").alias("current_direction"), F.col("c").alias("current_close"),
         F.lit(True).alias("_has"),
     )
