@@ -7,7 +7,9 @@ Layouts written by this module:
   ``yyyy-MM-dd HH:mm:ss`` (UTC) so the warehouse parser reads it back.  Spark
   escapes awkward characters (``:``, ``^``, ``+``...) in the folder name and
   restores them on read; the symbol is typed as text so leading zeros survive.
-* summaries as JSON, one document per symbol, in the same partition layout.
+* summaries as JSON, one document per symbol, in the same partition layout under
+  a root of their own (a dynamic overwrite replaces whole symbol folders, so bars
+  and summaries must not share one).
 * the signal log as Parquet partitioned by ``ts_date``, append only.
 
 Writes that replace data use dynamic partition overwrite, so only the symbols
