@@ -121,16 +121,28 @@ def update_report(
     responses = distinct_responses(candle_responses).join(listed, "symbol", "left_semi")
     if batch_id is not None:
         responses = responses.where(F.col("batch_id") == batch_id)
+    # One row per bar with a close of each response (or one empty row for a response
+    # without such bars), carrying whether the response failed.  Every run-level fact
+    # below comes from this one frame, so each payload is parsed once.
     classified = payloads.classify(responses)
-    runs = classified.groupBy("symbol", "batch_id").agg(
-        F.max(F.col("outcome") == payloads.FAILED).alias("failed")
+    timed = F.arrays_zip(F.col("_p.t").alias("t"), F.col("_p.c").alias("c"))
+    with_close = F.when(
+        F.col("outcome") == payloads.BARS, F.filter(timed, lambda b: b["t"].isNotNull() & b["c"].isNotNull())
     )
-    # Bars each successful run brings (failed runs bring none).
-    run_bars = (
-        payloads.decode(responses)
-        .where(F.col("c").isNotNull() & F.col("ts").isNotNull())
-        .join(runs.where(~F.col("failed")).select("symbol", "batch_id"), ["symbol", "batch_id"], "left_semi")
+    events = classified.select(
+        "symbol",
+        "batch_id",
+        (F.col("outcome") == payloads.FAILED).alias("_failed"),
+        F.explode_outer(with_close).alias("_b"),
+    ).select("symbol", "batch_id", "_failed", F.timestamp_seconds(F.col("_b.t")).alias("ts"))
+    # A run fails for a symbol when any of its responses does; its bars then do not apply.
+    run = Window.partitionBy("symbol", "batch_id")
+    events = events.withColumn("failed", F.max("_failed").over(run))
+    runs = events.groupBy("symbol", "batch_id").agg(
+        F.first("failed").alias("failed"),
+        F.max(F.col("ts").isNotNull() & ~F.col("failed")).alias("_applied"),
     )
+    run_bars = events.where(F.col("ts").isNotNull() & ~F.col("failed")).select("symbol", "ts", "batch_id")
     lines = valid_stored_lines(price_files).join(listed, "symbol", "left_semi")
     raw = lines.groupBy("symbol").agg(F.count(F.lit(1)).alias("_raw"))
     # The run in which each bar time first appears; stored times count as run 0.
@@ -142,11 +154,9 @@ def update_report(
         .groupBy("symbol", "batch_id")
         .agg(F.count(F.lit(1)).alias("_new"))
     )
-    applied = run_bars.select("symbol", "batch_id").distinct().withColumn("_applied", F.lit(True))
     # One row per symbol and run (plus run 0, the stored state); small: symbols x runs.
     steps = (
-        runs.join(applied, ["symbol", "batch_id"], "left")
-        .unionByName(
+        runs.unionByName(
             first_seen.where(F.col("batch_id") == 0).select(
                 "symbol", "batch_id", F.lit(False).alias("failed"), F.lit(False).alias("_applied")
             ),
