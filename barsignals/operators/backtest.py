@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barsignals.config import DEFAULTS
 from barsignals.operators.series import SplitPolicy, hot_series_widths, run_windows
+from barsignals.operators.signals import add_trailing_sums
 
 
 def trades(signal_events: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -62,15 +63,11 @@ def _grid_flags(
     w = Window.partitionBy(*parts).orderBy("ts")
     dec = F.col("c").try_cast(f"decimal({precision},{scale})")
     sizes = sorted({n for p in pairs for n in p})
-    cols = []
-    for n in sizes:
-        frame = w.rowsBetween(1 - n, Window.currentRow)
-        cols += [F.sum(dec).over(frame).alias(f"_sum{n}"), F.count(dec).over(frame).alias(f"_n{n}")]
-    staged = df.select(*df.columns, *cols)
+    staged = add_trailing_sums(df, dec, w, {str(n): n for n in sizes})
     cmps = []
     for s, lg in pairs:
-        ok = (F.col(f"_n{s}") == s) & (F.col(f"_n{lg}") == lg)
-        diff = F.col(f"_sum{s}") * F.lit(lg).cast("decimal(4,0)") - F.col(f"_sum{lg}") * F.lit(s).cast(
+        ok = (F.col(f"_n_{s}") == s) & (F.col(f"_n_{lg}") == lg)
+        diff = F.col(f"_sum_{s}") * F.lit(lg).cast("decimal(4,0)") - F.col(f"_sum_{lg}") * F.lit(s).cast(
             "decimal(4,0)"
         )
         cmps.append(F.when(ok, F.signum(diff)).alias(f"_cmp_{s}_{lg}"))

@@ -43,6 +43,23 @@ def _decimal_close(c: Column, precision: int, scale: int) -> Column:
     return c.try_cast(f"decimal({precision},{scale})")
 
 
+def add_trailing_sums(df: DataFrame, value: Column, w: Window, sizes: dict[str, int]) -> DataFrame:
+    """Add ``_sum_<name>`` and ``_n_<name>``: sum and count of non-null ``value`` over the last ``n`` rows.
+
+    A sliding row frame is re-aggregated row by row (its cost grows with the
+    frame), so the sums are taken as a running total minus the running total ``n``
+    rows earlier: constant-cost window functions, exact for decimals.  Before the
+    first row the running total is zero.  All of them share ``w``'s sort.
+    """
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.select("*", F.sum(value).over(running).alias("_run_sum"), F.count(value).over(running).alias("_run_n"))
+    out = []
+    for name, n in sizes.items():
+        out.append((F.col("_run_sum") - F.coalesce(F.lag("_run_sum", n).over(w), F.lit(0))).alias(f"_sum_{name}"))
+        out.append((F.col("_run_n") - F.coalesce(F.lag("_run_n", n).over(w), F.lit(0))).alias(f"_n_{name}"))
+    return staged.select(*df.columns, *out)
+
+
 def _signals(
     df: DataFrame,
     parts: Sequence[str],
@@ -56,13 +73,8 @@ def _signals(
     keep_comparison: bool = False,
 ) -> DataFrame:
     w = Window.partitionBy(*parts).orderBy(*order)
-    f_s = w.rowsBetween(1 - short, Window.currentRow)
-    f_l = w.rowsBetween(1 - long, Window.currentRow)
     dec = _decimal_close(F.col(close), precision, scale)
-    sum_s, n_s = F.sum(dec).over(f_s), F.count(dec).over(f_s)
-    sum_l, n_l = F.sum(dec).over(f_l), F.count(dec).over(f_l)
-    staged = df.select("*", sum_s.alias("_sum_s"), n_s.alias("_n_s"), sum_l.alias("_sum_l"), n_l.alias("_n_l"))
-
+    staged = add_trailing_sums(df, dec, w, {"s": short, "l": long})
     # Window sizes (and partial counts) fit decimal(4,0); the product stays exact
     # within Spark's 38-digit decimals for the default close type.
     def times(total: str, count: Column) -> Column:
