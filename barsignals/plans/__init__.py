@@ -11,6 +11,6 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """The SQL statements kept beside the plans, by the name of what they compute."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
