@@ -54,8 +54,26 @@ def hot_series_widths(
         return list(policy.hot)
     if df.count() <= policy.hot_rows:
         return []
-    stats = (
+    # Counting comes first and on the key alone, so the time column is only read
+    # (and, for raw lines, parsed) for the few keys that turn out to be hot.
+    heavy = (
         df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > policy.hot_rows)
+        .orderBy(F.col("n").desc())
+        .limit(policy.max_hot)
+        .collect()
+    )
+    if not heavy:
+        return []
+    keys = [r[key] for r in heavy]
+    named = [k for k in keys if k is not None]
+    chosen = F.col(key).isin(named) if named else F.lit(False)
+    if len(named) < len(keys):
+        chosen = chosen | F.col(key).isNull()
+    stats = (
+        df.where(chosen)
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.min(F.unix_micros(F.col(time_col))).alias("lo"),
@@ -93,17 +111,20 @@ def run_windows(
 
     spark = df.sparkSession
     widths = spark.createDataFrame(
-        [(k, int(w)) for k, w in hot], f"{key} {df.schema[key].dataType.simpleString()}, _width long"
+        [(k, int(w)) for k, w in hot], f"_wkey {df.schema[key].dataType.simpleString()}, _width long"
     )
     # The width table holds at most max_hot rows, so broadcasting it is bounded.
-    tagged = df.join(F.broadcast(widths), key, "left").withColumn(
-        CHUNK,
-        F.when(F.col("_width").isNotNull(), F.floor(F.unix_micros(F.col(order[0])) / F.col("_width")))
-        .otherwise(F.lit(0))
-        .cast("long"),
-    ).drop("_width")
-
-    hot_rows = tagged.join(F.broadcast(widths.select(key)), key, "left_semi")
+    # Keys match null-safely: a null key is one series too.
+    tagged = (
+        df.join(F.broadcast(widths), df[key].eqNullSafe(widths["_wkey"]), "left")
+        .withColumn("_hot", F.col("_width").isNotNull())
+        .withColumn(
+            CHUNK,
+            F.when(F.col("_hot"), F.floor(F.unix_micros(F.col(order[0])) / F.col("_width"))).otherwise(F.lit(0)).cast("long"),
+        )
+        .drop("_width", "_wkey")
+    )
+    hot_rows = tagged.where(F.col("_hot")).drop("_hot")
     # The last `lookback` rows of every chunk of a hot key.
     desc = Window.partitionBy(key, CHUNK).orderBy(*[F.col(c).desc() for c in order])
     tails = hot_rows.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") <= lookback).drop("_r")
@@ -111,15 +132,21 @@ def run_windows(
     pos = Window.partitionBy(key).orderBy(*order)
     tails = tails.withColumn("_p", F.row_number().over(pos))
     # q = number of tail rows before a chunk; a chunk takes the tail rows p in (q - lookback, q].
-    starts = tails.groupBy(key, CHUNK).agg((F.min("_p") - 1).alias("_q")).where(F.col("_q") >= 1)
+    starts = (
+        tails.groupBy(key, CHUNK)
+        .agg((F.min("_p") - 1).alias("_q"))
+        .where(F.col("_q") >= 1)
+        .withColumnRenamed(key, "_skey")
+        .withColumnRenamed(CHUNK, "_schunk")
+    )
+    spread = tails.withColumn("_q", F.explode(F.sequence(F.col("_p"), F.col("_p") + F.lit(lookback - 1)))).drop(CHUNK)
     context = (
-        tails.withColumn("_q", F.explode(F.sequence(F.col("_p"), F.col("_p") + F.lit(lookback - 1))))
-        .drop(CHUNK)
-        .join(starts, [key, "_q"], "inner")
-        .drop("_q", "_p")
+        spread.join(starts, spread[key].eqNullSafe(starts["_skey"]) & (spread["_q"] == starts["_q"]), "inner")
+        .withColumnRenamed("_schunk", CHUNK)
+        .drop("_q", "_p", "_skey")
         .withColumn(IS_CONTEXT, F.lit(True))
     )
-    rows = tagged.withColumn(IS_CONTEXT, F.lit(False))
+    rows = tagged.drop("_hot").withColumn(IS_CONTEXT, F.lit(False))
     combined = rows.unionByName(context.select(*rows.columns))
     out = compute(combined, [key, CHUNK])
     return out.where(~F.col(IS_CONTEXT)).drop(CHUNK, IS_CONTEXT)

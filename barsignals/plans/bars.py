@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.config import BAR_VALUES
-from barsignals.functions import OFFSET_APPLY
+from barsignals.functions import OFFSET_APPLY, parse_bar_time, symbol_from_path
 from barsignals.operators.dedupe import keep_last
 from barsignals.operators.series import SplitPolicy, hot_series_widths
 from barsignals.sources.landed import stored_lines
@@ -36,26 +36,20 @@ def stored_bars(price_files: DataFrame, keep_line_no: bool = False) -> DataFrame
 
 
 def bar_split(price_files: DataFrame, policy: SplitPolicy = SplitPolicy()) -> SplitPolicy:
-    """A split policy with the hot symbols of ``price_files`` already found.
+    """A split policy with the hot series of ``price_files`` already found.
 
-    Lines per stored file bound the bars per symbol from above, so the raw line
-    table is counted (one cheap column) instead of the derived bars; only files
-    over the threshold are parsed to size their chunks.
+    A series is the lines of one symbol (the symbol taken from the file path; the
+    lines of files outside ``data/raw/<symbol>.csv`` form the null-symbol series of
+    the warehouse view).  Lines per series bound its bars from above, so the raw
+    line table is counted on one cheap column instead of deriving the bars, and
+    only hot series are parsed to size their chunks.
     """
     if policy.hot is not None:
         return policy
     if price_files.count() <= policy.hot_rows:
         return SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows, ())
-    big = (
-        price_files.groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > policy.hot_rows)
-        .orderBy(F.col("n").desc())
-        .limit(policy.max_hot)
+    keyed = price_files.select(
+        symbol_from_path(F.col("file_name")).alias("symbol"), parse_bar_time(F.col("time")).alias("ts")
     )
-    names = [r["file_name"] for r in big.collect()]
-    if not names:
-        return SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows, ())
-    candidates = valid_stored_lines(price_files.where(F.col("file_name").isin(names)))
-    hot = hot_series_widths(candidates, "symbol", "ts", policy)
+    hot = hot_series_widths(keyed, "symbol", "ts", SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows))
     return SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows, tuple(hot))

@@ -61,3 +61,42 @@ def test_detects_only_the_hot_key(spark, series):
 
     hot = hot_series_widths(series, "symbol", "ts", SPLIT)
     assert [k for k, _ in hot] == ["HOT"]
+
+
+def test_null_key_series_splits_exactly(spark, series):
+    """A null key is one series; splitting it gives the unsplit result too."""
+    from pyspark.sql import functions as F
+
+    nulled = series.withColumn("symbol", F.when(F.col("symbol") != "HOT", F.col("symbol")))
+    whole = add_crossover(nulled, 20, 50, PARTIAL, split=None)
+    split = add_crossover(nulled, 20, 50, PARTIAL, split=SPLIT)
+    from barsignals.operators.series import hot_series_widths
+
+    assert [k for k, _ in hot_series_widths(nulled, "symbol", "ts", SPLIT)] == [None]
+    assert _rows(split) == _rows(whole)
+
+
+def test_bar_split_from_raw_lines(spark):
+    """Hot series are found from raw line counts, and the bar-level result is unchanged."""
+    import datetime as dt
+
+    from barsignals.plans.analytics import crossover_signals
+    from barsignals.plans.bars import bar_split, stored_bars
+
+    rows = []
+    t0 = dt.datetime(2024, 1, 1)
+    for i in range(3000):
+        ts = t0 + dt.timedelta(seconds=15 * i)
+        rows.append(("objstore://b/data/raw/QX:HOTUSDT.csv", i + 1, ts.strftime("%Y-%m-%d %H:%M:%S"), 1.0, 1.0, 1.0, 1.0 + (i % 37) / 10, 1.0))
+    for sym in ("AAA", "BBB"):
+        for i in range(200):
+            rows.append((f"objstore://b/data/raw/{sym}.csv", i + 1, (t0 + dt.timedelta(days=i)).strftime("%Y-%m-%d"), 1.0, 1.0, 1.0, 1.0 + (i % 7) / 10, 1.0))
+    # Stale copies outside data/raw/<symbol>.csv are no bars.
+    rows.append(("objstore://b/data/raw/old/AAA.csv", 1, "2024-01-01", 1.0, 1.0, 1.0, 9.0, 1.0))
+    pf = spark.createDataFrame(
+        rows, "file_name string, line_no long, time string, o double, h double, l double, c double, v double"
+    )
+    policy = bar_split(pf, SplitPolicy(hot_rows=1000, max_hot=10, chunk_rows=400))
+    assert [k for k, _ in policy.hot] == ["QX:HOTUSDT"]
+    bars = stored_bars(pf)
+    assert _rows(crossover_signals(bars, split=policy)) == _rows(crossover_signals(bars, split=None))
