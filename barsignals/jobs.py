@@ -373,6 +373,12 @@ def ohlc_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ohlc_violations(price_files)
 
 
+def bar_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes in each symbol's stored series (daily or weekday calendar, inferred per symbol)."""
+    bars, split = _bars_and_split(spark, data_dir)
+    return quality.bar_gaps(bars, split=split)
+
+
 def duplicate_bar_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol times stored on more than one line."""
     (price_files,) = _tables(spark, data_dir, "price_files")
