@@ -418,6 +418,12 @@ def signal_log_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.signal_log_latest(log)
 
 
+def signal_log_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: rows, copies, republished bar times and runs in the signal log."""
+    (log,) = _tables(spark, data_dir, "signal_log")
+    return publish.signal_log_health(log)
+
+
 def signal_log_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged signals that no longer match the current stored bars."""
     log, price_files = _tables(spark, data_dir, "signal_log", "price_files")

@@ -117,3 +117,39 @@ def signal_log_drift(signal_log: DataFrame, bars: DataFrame, split: SplitPolicy
     return both.where(drift).select(
         "symbol", "ts", "logged_direction", "current_direction", "logged_close", "current_close"
     )
+
+
+def signal_log_health(signal_log: DataFrame) -> DataFrame:
+    """Per symbol, the state of its append-only log before anyone reads it.
+
+    ``rows`` logged, ``bar_times`` distinct bar times, ``exact_copies`` rows that
+    repeat another row in every column (retried loads), ``republished`` bar times
+    logged by more than one distinct row (a run published twice, or later with
+    other data), ``runs`` distinct UTC days of ``ingested_at``, and the first and
+    last ingestion.  All plain grouped aggregations.
+    """
+    per_row = signal_log.groupBy(*SIGNAL_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_ts = per_row.groupBy("symbol", "ts").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")
+    )
+    by_ts = per_ts.groupBy("symbol").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("bar_times"),
+        F.sum(F.col("_rows") - F.col("_variants")).alias("exact_copies"),
+        F.count_if(F.col("_variants") > 1).alias("republished"),
+    )
+    by_run = signal_log.groupBy("symbol").agg(
+        F.count_distinct(utc_date(F.col("ingested_at"))).alias("runs"),
+        F.min("ingested_at").alias("first_ingested"),
+        F.max("ingested_at").alias("last_ingested"),
+    )
+    return by_ts.join(by_run, "symbol").select(
+        "symbol",
+        F.col("rows").cast("long").alias("rows"),
+        "bar_times",
+        F.col("exact_copies").cast("long").alias("exact_copies"),
+        "republished",
+        "runs",
+        "first_ingested",
+        "last_ingested",
+    )
