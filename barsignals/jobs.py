@@ -18,7 +18,7 @@ from barsignals.functions import OFFSET_APPLY, OFFSET_DISCARD, parse_warehouse_t
 from barsignals.plans import analytics, backfill, catalog, incremental, publish, quality
 from barsignals.operators.series import SplitPolicy
 from barsignals.plans.bars import bar_split, stored_bars, valid_stored_lines
-from barsignals.session import job_folder, use_utc
+from barsignals.session import job_folder, store_root, use_utc
 from barsignals.sources import payloads, storage, vendor
 from barsignals.sources.landed import distinct_responses, listed_symbols, read_table, stored_lines
 
@@ -29,6 +29,9 @@ EXTRACT_START = utc(2024, 1, 1)
 EXTRACT_END = utc(2025, 1, 1)
 # Update run applied by the scheduled daily job.
 DAILY_BATCH_ID = 2026040101
+# Catalog namespace and table of the published signal log.
+SIGNAL_NAMESPACE = "barsignals"
+SIGNAL_TABLE = f"{SIGNAL_NAMESPACE}.maco_signals"
 # Period the signal log was published for.
 PUBLISH_START = utc(2026, 1, 1)
 PUBLISH_END = utc(2026, 4, 1)
@@ -205,8 +208,8 @@ def signal_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace and signal table, and (re)register the line table and both views."""
     (price_files,) = _tables(spark, data_dir, "price_files")
-    location = job_folder(spark, "maco_signals")
-    return catalog.register_catalog(spark, price_files, "barsignals", location, bar_split(price_files))
+    location = f"{store_root(spark, 'signals')}/log"
+    return catalog.register_catalog(spark, price_files, SIGNAL_NAMESPACE, location, bar_split(price_files))
 
 
 # ---------------------------------------------------------------- provider responses
@@ -219,8 +222,14 @@ def decode_candle_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed responses that fail, with the first matching reason."""
+    """Landed responses that fail, with the first matching reason.
+
+    The failing responses, payload and error text included, are also written to a
+    quarantine table.
+    """
     (responses,) = _tables(spark, data_dir, "candle_responses")
+    quarantine = payloads.failures(distinct_responses(responses)).drop("_p", "_is_object", "outcome")
+    quarantine.write.mode("overwrite").parquet(store_root(spark, "quarantine"))
     return quality.payload_errors(responses)
 
 
@@ -283,9 +292,17 @@ def to_utc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed symbols' bars rebuilt from their vendor downloads (first row per date wins)."""
+    """Listed symbols' bars rebuilt from their vendor downloads (first row per date wins).
+
+    Each backfilled symbol's stored file is replaced (other symbols' files stay) and
+    the per-symbol report, failures included, is written beside the store.
+    """
     vh, universe = _tables(spark, data_dir, "vendor_history", "universe")
-    return backfill.backfill_bars(vh, universe)
+    bars = backfill.backfill_bars(vh, universe)
+    root = store_root(spark, "backfill")
+    storage.write_symbol_csv(bars, f"{root}/bars")
+    backfill.backfill_report(vh, universe).write.mode("overwrite").parquet(f"{root}/report")
+    return bars
 
 
 def backfill_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,9 +333,22 @@ def plan_fetch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed symbols' bars after merging every landed response."""
+    """Listed symbols' bars after merging every landed response.
+
+    Failing responses go to a quarantine table, only the symbols that received
+    bars are rewritten in the store, and the per-run update report is written.
+    Rerunning gives the same store: the rewrite is a dynamic overwrite of those
+    symbols with the same merged bars.
+    """
     price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
-    return incremental.upsert_bars(price_files, responses, universe)
+    merged = incremental.upsert_bars(price_files, responses, universe)
+    root = store_root(spark, "update")
+    quarantine = payloads.failures(distinct_responses(responses)).drop("_p", "_is_object", "outcome")
+    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
+    touched = incremental.incoming_bars(responses, universe).select("symbol").distinct()
+    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{root}/bars")
+    incremental.update_report(price_files, responses, universe).write.mode("overwrite").parquet(f"{root}/report")
+    return merged
 
 
 def update_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,10 +423,25 @@ def _listed_bars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return stored_bars(price_files), universe
 
 
+def _signal_table(spark: SparkSession) -> str:
+    """The day-partitioned signal table, created if absent; returns its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {SIGNAL_NAMESPACE}")
+    location = f"{store_root(spark, 'signals')}/log"
+    spark.sql(catalog.SIGNAL_TABLE_DDL.format(table=SIGNAL_TABLE, location=location))
+    return SIGNAL_TABLE
+
+
 def publish_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest signal row of every listed symbol with bars, stamped with the run's clock."""
+    """The latest signal row of every listed symbol with bars, stamped with the run's clock.
+
+    The rows are appended to the day-partitioned signal table (created if absent)
+    in one append, and the per-symbol publish report is written beside it.
+    """
     bars, universe = _listed_bars(spark, data_dir)
-    return publish.publish_latest(bars, universe, RUN_AS_OF)
+    rows = publish.publish_latest(bars, universe, RUN_AS_OF)
+    publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
+    publish.publish_report(bars, universe).write.mode("overwrite").parquet(store_root(spark, "publish-report"))
+    return rows
 
 
 def publish_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,10 +451,20 @@ def publish_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_skip_existing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest signal rows the log does not hold yet."""
+    """Latest signal rows the log does not hold yet, appended to the log.
+
+    The landed log is first copied into a day-partitioned log folder; the new rows
+    are computed against it, materialised (so that the answer does not change once
+    they are in the log), and appended.  A rerun against that log yields no rows.
+    """
     bars, universe = _listed_bars(spark, data_dir)
-    log = read_table(spark, data_dir, "signal_log")
-    return publish.skip_existing(publish.publish_latest(bars, universe, RUN_AS_OF), log)
+    landed = read_table(spark, data_dir, "signal_log")
+    root = job_folder(spark, "signal-log")
+    storage.append_signals(publish.with_partition_day(landed), root)
+    log = storage.read_signal_log(spark, root)
+    rows = publish.skip_existing(publish.publish_latest(bars, universe, RUN_AS_OF), log).checkpoint()
+    storage.append_signals(publish.with_partition_day(rows), root)
+    return rows
 
 
 def signal_log_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:

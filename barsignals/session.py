@@ -35,3 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/barsignals/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Session setting naming where jobs keep their stores and tables; unset means a
+# fresh folder per run under the checkpoint root.
+STORE_ROOT_CONF = "spark.barsignals.store.root"
+
+
+def store_root(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its named store: ``<store root>/<name>`` or a fresh folder."""
+    configured = spark.conf.get(STORE_ROOT_CONF, None)
+    if configured:
+        return f"{configured.rstrip('/')}/{name}"
+    return job_folder(spark, name)
