@@ -83,15 +83,15 @@ def _signals(
     if warmup == FULL:
         ok_s = F.col("_n_s") == short
         ok_l = F.col("_n_l") == long
-        sma_s = F.when(ok_s, F.col("_sum_s") / F.lit(short))
-        sma_l = F.when(ok_l, F.col("_sum_l") / F.lit(long))
+        sma_s = F.when(ok_s, F.col("_sum_s") / F.lit(short).cast("decimal(4,0)"))
+        sma_l = F.when(ok_l, F.col("_sum_l") / F.lit(long).cast("decimal(4,0)"))
         diff = times("_sum_s", F.lit(long)) - times("_sum_l", F.lit(short))
         cmp = F.when(ok_s & ok_l, F.signum(diff))
     elif warmup == PARTIAL:
         ok_s = F.col("_n_s") > 0
         ok_l = F.col("_n_l") > 0
-        sma_s = F.when(ok_s, F.col("_sum_s") / F.col("_n_s"))
-        sma_l = F.when(ok_l, F.col("_sum_l") / F.col("_n_l"))
+        sma_s = F.when(ok_s, F.col("_sum_s") / F.col("_n_s").cast("decimal(4,0)"))
+        sma_l = F.when(ok_l, F.col("_sum_l") / F.col("_n_l").cast("decimal(4,0)"))
         diff = times("_sum_s", F.col("_n_l")) - times("_sum_l", F.col("_n_s"))
         cmp = F.when(ok_s & ok_l, F.signum(diff))
     else:

@@ -28,8 +28,20 @@ def backfill_bars(vendor_history: DataFrame, universe: DataFrame | None = None)
     return first.select("symbol", "ts", *BAR_VALUES)
 
 
-def backfill_report(vendor_history: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per listed entry: bars written, or ``failed`` when the download yields none."""
+def backfill_report(vendor_history: DataFrame, universe: DataFrame, strict: bool = False) -> DataFrame:
+    """Per listed entry: bars written, or ``failed`` when the download yields none.
+
+    One failing symbol does not stop the others.  With ``strict`` the report is
+    checked at once and a failure raises ``RuntimeError`` naming the failed
+    symbols (at most a handful are named; the count is exact).
+    """
     counts = backfill_bars(vendor_history, universe).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
     report = listed_symbols(universe).join(counts, "symbol", "left")
-    return report.select("symbol", "rows", F.col("rows").isNull().alias("failed"))
+    report = report.select("symbol", "rows", F.col("rows").isNull().alias("failed"))
+    if strict:
+        failed = report.where(F.col("failed"))
+        n = failed.count()
+        if n:
+            names = [r.symbol for r in failed.select("symbol").limit(10).collect()]
+            raise RuntimeError(f"backfill failed for {n} listed symbols, among them {names}")
+    return report

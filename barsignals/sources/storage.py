@@ -47,10 +47,12 @@ def write_symbol_csv(bars: DataFrame, root: str) -> None:
     )
 
 
-def read_symbol_csv(spark: SparkSession, root: str) -> DataFrame:
+def read_symbol_csv(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
     """Bars from a folder written by ``write_symbol_csv``: ``symbol, ts, o, h, l, c, v``.
 
-    Only ``*.csv`` files are read, so summaries kept beside the bars are ignored.
+    Only ``*.csv`` files are read, so other files kept beside the bars are ignored.
+    With ``symbols``, only those symbols' folders are listed and read (partition
+    pruning); a symbol without a folder simply gives no rows.
     """
     raw = (
         spark.read.schema(f"{CSV_SCHEMA}, symbol string")
@@ -58,6 +60,8 @@ def read_symbol_csv(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .csv(root)
     )
+    if symbols is not None:
+        raw = raw.where(F.col("symbol").isin(list(symbols)))
     return raw.select("symbol", parse_warehouse_time(F.col("time")).alias("ts"), *BAR_VALUES)
 
 
