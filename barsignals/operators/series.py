@@ -42,17 +42,18 @@ class SplitPolicy:
 
 
 def hot_series_widths(
-    df: DataFrame, key: str, time_col: str, policy: SplitPolicy
+    df: DataFrame, key: str, time_col: str, policy: SplitPolicy, counted: bool = False
 ) -> list[tuple[object, int]]:
     """Keys with more than ``policy.hot_rows`` rows and a chunk width in microseconds.
 
     The width spreads the key's time span over about ``rows / chunk_rows`` chunks.
     A table with fewer rows than the threshold cannot hold a hot key, which a
-    metadata-only count settles without reading any column.
+    metadata-only count settles without reading any column (``counted=True`` when
+    the caller has already checked).
     """
     if policy.hot is not None:
         return list(policy.hot)
-    if df.count() <= policy.hot_rows:
+    if not counted and df.count() <= policy.hot_rows:
         return []
     # Counting comes first and on the key alone, so the time column is only read
     # (and, for raw lines, parsed) for the few keys that turn out to be hot.

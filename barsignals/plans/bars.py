@@ -51,5 +51,6 @@ def bar_split(price_files: DataFrame, policy: SplitPolicy = SplitPolicy()) -> Sp
     keyed = price_files.select(
         symbol_from_path(F.col("file_name")).alias("symbol"), parse_bar_time(F.col("time")).alias("ts")
     )
-    hot = hot_series_widths(keyed, "symbol", "ts", SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows))
+    policy = SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows)
+    hot = hot_series_widths(keyed, "symbol", "ts", policy, counted=True)
     return SplitPolicy(policy.hot_rows, policy.max_hot, policy.chunk_rows, tuple(hot))
