@@ -126,16 +126,25 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, universe: DataFrame, sto
     return touched
 
 
+LOG_SCHEMA = (
+    "symbol string, ts timestamp, close double, sma_s double, sma_l double, buy_signal boolean, "
+    "sell_signal boolean, direction string, ingested_at timestamp, ts_date date"
+)
+
+
+def _ensure_log(spark: SparkSession, path: str) -> None:
+    """Create the signal log folder (an empty append) so that it can always be read."""
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").partitionBy("ts_date").parquet(path)
+
+
 def _publish(spark: SparkSession, symbols: DataFrame, folders: StreamFolders, as_of) -> None:
     bars = store_bars(spark, folders.store).join(symbols, "symbol", "left_semi")
-    rows = latest_signals(bars, None).withColumn("ingested_at", F.coalesce(F.lit(as_of).cast("timestamp"), F.current_timestamp()))
-    try:
-        log = spark.read.parquet(folders.signal_log)
-        rows = skip_existing(rows, log)
-    except Exception as err:  # an empty log folder has no files to read yet
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-    with_partition_day(rows).write.mode("append").partitionBy("ts_date").parquet(folders.signal_log)
+    stamp = F.coalesce(F.lit(as_of).cast("timestamp"), F.current_timestamp())
+    rows = latest_signals(bars, None).withColumn("ingested_at", stamp)
+    log = spark.read.schema(LOG_SCHEMA).parquet(folders.signal_log)
+    # Materialise before appending: the rows are defined against the log as it was.
+    rows = with_partition_day(skip_existing(rows, log)).checkpoint()
+    rows.write.mode("append").partitionBy("ts_date").parquet(folders.signal_log)
 
 
 def run_stream(
@@ -154,6 +163,8 @@ def run_stream(
     resume where it left off.
     """
     checkpoint_root(spark)
+    if publish:
+        _ensure_log(spark, folders.signal_log)
     stream = read_landed(spark, folders.landing, files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -175,6 +186,8 @@ def run_stream(
 
 def publish_all(spark: SparkSession, universe: DataFrame, folders: StreamFolders, as_of=None) -> None:
     """Publish the latest signal of every listed symbol in the store (skipping logged ones)."""
+    checkpoint_root(spark)
+    _ensure_log(spark, folders.signal_log)
     _publish(spark, listed_symbols(universe), folders, as_of)
 
 
