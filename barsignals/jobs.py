@@ -298,10 +298,11 @@ def backfill_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the per-symbol report, failures included, is written beside the store.
     """
     vh, universe = _tables(spark, data_dir, "vendor_history", "universe")
-    bars = backfill.backfill_bars(vh, universe)
+    # Computed once, then written and returned from the materialised copy.
+    bars = backfill.backfill_bars(vh, universe).checkpoint()
     root = store_root(spark, "backfill")
     storage.write_symbol_csv(bars, f"{root}/bars")
-    backfill.backfill_report(vh, universe).write.mode("overwrite").parquet(f"{root}/report")
+    backfill.backfill_report(vh, universe, bars=bars).write.mode("overwrite").parquet(f"{root}/report")
     return bars
 
 
@@ -341,7 +342,8 @@ def upsert_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols with the same merged bars.
     """
     price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
-    merged = incremental.upsert_bars(price_files, responses, universe)
+    # Computed once, then written and returned from the materialised copy.
+    merged = incremental.upsert_bars(price_files, responses, universe).checkpoint()
     root = store_root(spark, "update")
     quarantine = payloads.failures(distinct_responses(responses)).drop("_p", "_is_object", "outcome")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
@@ -438,7 +440,7 @@ def publish_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     in one append, and the per-symbol publish report is written beside it.
     """
     bars, universe = _listed_bars(spark, data_dir)
-    rows = publish.publish_latest(bars, universe, RUN_AS_OF)
+    rows = publish.publish_latest(bars, universe, RUN_AS_OF).checkpoint()
     publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
     publish.publish_report(bars, universe).write.mode("overwrite").parquet(store_root(spark, "publish-report"))
     return rows

@@ -28,14 +28,19 @@ def backfill_bars(vendor_history: DataFrame, universe: DataFrame | None = None)
     return first.select("symbol", "ts", *BAR_VALUES)
 
 
-def backfill_report(vendor_history: DataFrame, universe: DataFrame, strict: bool = False) -> DataFrame:
+def backfill_report(
+    vendor_history: DataFrame, universe: DataFrame, strict: bool = False, bars: DataFrame | None = None
+) -> DataFrame:
     """Per listed entry: bars written, or ``failed`` when the download yields none.
 
     One failing symbol does not stop the others.  With ``strict`` the report is
     checked at once and a failure raises ``RuntimeError`` naming the failed
-    symbols (at most a handful are named; the count is exact).
+    symbols (at most a handful are named; the count is exact).  ``bars`` may pass
+    the already computed result of ``backfill_bars``.
     """
-    counts = backfill_bars(vendor_history, universe).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
+    if bars is None:
+        bars = backfill_bars(vendor_history, universe)
+    counts = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
     report = listed_symbols(universe).join(counts, "symbol", "left")
     report = report.select("symbol", "rows", F.col("rows").isNull().alias("failed"))
     if strict:

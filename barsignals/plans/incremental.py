@@ -71,37 +71,34 @@ def incoming_bars(candle_responses: DataFrame, universe: DataFrame | None = None
     return bars
 
 
-def _merge_input(stored_lines: DataFrame, incoming: DataFrame) -> DataFrame:
-    extra = ["_k"] if "_k" in stored_lines.columns else []
-    stored = stored_lines.select(
-        "symbol", "ts", *BAR_VALUES, *extra,
-        F.lit(0).alias("_prio"), F.lit(0).cast("long").alias("batch_id"),
-        F.lit(0).cast("long").alias("response_id"), F.col("line_no").alias("_seq"),
-    )
-    new = incoming.select(
-        "symbol", "ts", *BAR_VALUES, *extra,
-        F.lit(1).alias("_prio"), "batch_id", "response_id", F.col("pos").cast("long").alias("_seq"),
-    )
-    return stored.unionByName(new)
+# Order given to the incoming winner of a bar time: above every stored line number.
+_INCOMING_RANK = 1 << 62
 
 
 def upsert_bars(price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame) -> DataFrame:
     """The stored bars of listed symbols after merging every decodable response.
 
-    One aggregation does both cases: lines of symbols that received nothing are
-    grouped by their own line number (so each passes through unchanged, repeated
-    times included), lines of touched symbols and the incoming bars by time only.
+    Incoming bars (few) are first reduced to one winner per ``(symbol, ts)``.  Then
+    one aggregation over the stored lines does both cases with a single ``long``
+    order, which Spark aggregates by hash: lines of symbols that received nothing
+    are grouped by their own line number (so each passes through unchanged,
+    repeated times included); lines of touched symbols and the incoming winner are
+    grouped by time, the incoming winner ranking above every line.
     """
     listed = listed_symbols(universe)
     lines = valid_stored_lines(price_files).join(listed, "symbol", "left_semi")
-    incoming = incoming_bars(candle_responses, universe)
-    touched = incoming.select("symbol").distinct().withColumn("_touched", F.lit(True))
-    flagged = lines.join(touched, "symbol", "left")
-    stored_part = flagged.withColumn(
-        "_k", F.when(F.col("_touched"), F.lit(0).cast("long")).otherwise(F.col("line_no"))
-    ).drop("_touched")
-    merged_input = _merge_input(stored_part, incoming.withColumn("_k", F.lit(0).cast("long")))
-    merged = keep_last(merged_input, ["symbol", "ts", "_k"], MERGE_ORDER, list(BAR_VALUES))
+    incoming = incoming_bars(candle_responses, universe).withColumn("_seq", F.col("pos").cast("long"))
+    winners = keep_last(incoming, ["symbol", "ts"], ["batch_id", "response_id", "_seq"], list(BAR_VALUES))
+    touched = winners.select("symbol").distinct().withColumn("_touched", F.lit(True))
+    stored_part = lines.join(touched, "symbol", "left").select(
+        "symbol", "ts", *BAR_VALUES,
+        F.when(F.col("_touched"), F.lit(0).cast("long")).otherwise(F.col("line_no")).alias("_k"),
+        F.col("line_no").alias("_ord"),
+    )
+    incoming_part = winners.select(
+        "symbol", "ts", *BAR_VALUES, F.lit(0).cast("long").alias("_k"), F.lit(_INCOMING_RANK).cast("long").alias("_ord")
+    )
+    merged = keep_last(stored_part.unionByName(incoming_part), ["symbol", "ts", "_k"], ["_ord"], list(BAR_VALUES))
     return merged.select("symbol", "ts", *BAR_VALUES)
 
 
