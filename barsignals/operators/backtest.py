@@ -16,39 +16,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.config import DEFAULTS
+from barsignals.operators.dedupe import keep_last
 from barsignals.operators.series import SplitPolicy, hot_series_widths, run_windows
 from barsignals.operators.signals import add_trailing_sums
 
 
-def trades(signal_events: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+def trades(
+    signal_events: DataFrame, keys: Sequence[str] = ("symbol",), hot: Sequence[tuple[object, int]] = ()
+) -> DataFrame:
     """Trades from rows ``keys..., ts, c, direction`` (direction Buy or Sell only).
 
     Returns ``keys..., entry_ts, entry_close, exit_ts, exit_close, ret``; the exit
-    columns and ``ret`` are null while a trade is open.
+    columns and ``ret`` are null while a trade is open.  Both steps look back one
+    row only, so they run through ``run_windows`` and a hot series (``hot``: chunk
+    widths per key, as from ``hot_series_widths``) is split across tasks.  The open
+    trade, if any, is the series' last turn when it is a Buy, found by aggregation.
     """
-    w = Window.partitionBy(*keys).orderBy("ts")
-    prev = F.lag("direction").over(w)
-    turns = signal_events.withColumn("_prev", prev).where(
+    if len(keys) == 1:
+        key, frame = keys[0], signal_events
+    else:
+        key, frame = "_tkey", signal_events.withColumn("_tkey", F.struct(*keys))
+
+    def previous_direction(f: DataFrame, parts) -> DataFrame:
+        return f.withColumn("_prev", F.lag("direction").over(Window.partitionBy(*parts).orderBy("ts")))
+
+    marked = run_windows(frame, key, ["ts"], 1, previous_direction, hot)
+    # Openings and closings; they alternate, starting with an opening.
+    turns = marked.where(
         ((F.col("direction") == "Buy") & (F.col("_prev").isNull() | (F.col("_prev") == "Sell")))
         | ((F.col("direction") == "Sell") & (F.col("_prev") == "Buy"))
+    ).drop("_prev")
+
+    def previous_turn(f: DataFrame, parts) -> DataFrame:
+        w = Window.partitionBy(*parts).orderBy("ts")
+        return f.withColumn("_entry_ts", F.lag("ts").over(w)).withColumn("_entry_c", F.lag("c").over(w))
+
+    closed = (
+        run_windows(turns, key, ["ts"], 1, previous_turn, hot)
+        .where(F.col("direction") == "Sell")
+        .select(
+            *keys,
+            F.col("_entry_ts").alias("entry_ts"),
+            F.col("_entry_c").alias("entry_close"),
+            F.col("ts").alias("exit_ts"),
+            F.col("c").alias("exit_close"),
+        )
     )
-    # Openings and closings now alternate, starting with an opening.
-    nxt = Window.partitionBy(*keys).orderBy("ts")
-    paired = turns.select(
-        *keys,
-        "ts",
-        "c",
-        "direction",
-        F.lead("ts").over(nxt).alias("exit_ts"),
-        F.lead("c").over(nxt).alias("exit_close"),
-    ).where(F.col("direction") == "Buy")
-    return paired.select(
+    last = keep_last(turns, list(keys), ["ts"], ["direction", "c"])
+    still_open = last.where(F.col("direction") == "Buy").select(
         *keys,
         F.col("ts").alias("entry_ts"),
         F.col("c").alias("entry_close"),
-        "exit_ts",
-        "exit_close",
-        (F.col("exit_close") / F.col("c") - F.lit(1.0)).alias("ret"),
+        F.lit(None).cast("timestamp").alias("exit_ts"),
+        F.lit(None).cast("double").alias("exit_close"),
+    )
+    both = closed.unionByName(still_open)
+    return both.select(
+        *keys, "entry_ts", "entry_close", "exit_ts", "exit_close",
+        (F.col("exit_close") / F.col("entry_close") - F.lit(1.0)).alias("ret"),
     )
 
 
@@ -119,9 +144,13 @@ def grid_signal_events(
 
 def grid_results(bars: DataFrame, pairs: Sequence[tuple[int, int]], split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Per symbol and window pair: closed ``trades`` and ``growth`` (product of exit/entry)."""
-    events = grid_signal_events(bars, pairs, split)
+    hot = hot_series_widths(bars, "symbol", "ts", split) if split is not None else []
+    fixed = split if split is None else SplitPolicy(split.hot_rows, split.max_hot, split.chunk_rows, tuple(hot))
+    events = grid_signal_events(bars, pairs, fixed)
     keys = ["symbol", "short_win", "long_win"]
-    closed = trades(events, keys).where(F.col("exit_ts").isNotNull())
+    # A hot symbol is hot for every window pair; the list stays bounded (hot x pairs).
+    grid_hot = [((sym, s, lg), width) for sym, width in hot for s, lg in pairs]
+    closed = trades(events, keys, grid_hot).where(F.col("exit_ts").isNotNull())
     per_pair = closed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"),
         F.product(F.col("exit_close") / F.col("entry_close")).alias("growth"),

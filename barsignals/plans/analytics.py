@@ -135,8 +135,10 @@ def spread_percentiles_approx(bars: DataFrame, accuracy: int = 10000, split: Spl
 
 def crossover_trade_returns(bars: DataFrame, split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
     """Long trades opened on a Buy and closed on the next Sell, per symbol."""
-    events = crossover_signals(bars, split=split).where(F.col("direction") != "Hold").select("symbol", "ts", "c", "direction")
-    return trades(events)
+    hot = hot_series_widths(bars, "symbol", "ts", split) if split is not None else []
+    fixed = split if split is None else SplitPolicy(split.hot_rows, split.max_hot, split.chunk_rows, tuple(hot))
+    events = crossover_signals(bars, split=fixed).where(F.col("direction") != "Hold").select("symbol", "ts", "c", "direction")
+    return trades(events, ("symbol",), hot)
 
 
 GRID_SHORT = (10, 20, 30)

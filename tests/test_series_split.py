@@ -100,3 +100,16 @@ def test_bar_split_from_raw_lines(spark):
     assert [k for k, _ in policy.hot] == ["QX:HOTUSDT"]
     bars = stored_bars(pf)
     assert _rows(crossover_signals(bars, split=policy)) == _rows(crossover_signals(bars, split=None))
+
+
+def test_trades_split_equals_unsplit(spark, series):
+    from barsignals.operators.backtest import grid_results
+    from barsignals.plans.analytics import crossover_trade_returns
+
+    assert _rows(crossover_trade_returns(series, split=SPLIT)) == _rows(crossover_trade_returns(series, split=None))
+    pairs = [(10, 50), (30, 200)]
+    split_grid = _rows(grid_results(series, pairs, split=SPLIT))
+    whole_grid = _rows(grid_results(series, pairs, split=None))
+    assert [r[:4] for r in split_grid] == [r[:4] for r in whole_grid]
+    for a, b in zip(split_grid, whole_grid):
+        assert abs(a[4] - b[4]) <= 1e-9 * abs(b[4])
