@@ -19,9 +19,12 @@ _WAREHOUSE = r"^\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{1,2}:\d{1,2})?$"
 # Datetime patterns applied once a value has passed the matching regex above.  The
 # regex fixes the shape (four-digit year, one- or two-digit fields); the pattern
 # checks that the date and time exist (no 2025-02-30, no 24:00:00).
-_SPACE_FORM = "yyyy-M-d[ H:m:s[.SSSSSS][XXX]]"
-_T_FORM = "yyyy-M-d'T'H:m:s[.SSSSSS][XXX]"
-_WAREHOUSE_FORMS = ("yyyy-M-d H:m:s", "yyyy-M-d")
+# Every value reaches the pattern with an offset ("Z" is added when it has none),
+# so the result never depends on the session time zone.
+_SPACE_FORM = "yyyy-M-d[ H:m:s[.SSSSSS]]XXX"
+_T_FORM = "yyyy-M-d'T'H:m:s[.SSSSSS]XXX"
+_WAREHOUSE_FORMS = ("yyyy-M-d H:m:sXXX", "yyyy-M-dXXX")
+_OFFSET_AT_END = r"(?:Z|[+-]\d{2}:\d{2})$"
 
 OFFSET_APPLY = "apply"
 OFFSET_DISCARD = "discard"
@@ -38,15 +41,20 @@ def parse_bar_time(text: Column, offset: str = OFFSET_APPLY) -> Column:
     by a space or ``T`` and ``H:m:s`` with an optional fraction and an optional UTC
     offset.  With ``offset="apply"`` the offset converts the value to UTC (an
     instant); with ``offset="discard"`` the wall clock is kept.  A value without an
-    offset is read in the session time zone, which the jobs pin to UTC.  Anything
-    else gives null.  Digits of a fraction beyond microseconds are dropped.
+    offset is UTC.  Anything else gives null.  Digits of a fraction beyond
+    microseconds are dropped.
     """
     if offset not in (OFFSET_APPLY, OFFSET_DISCARD):
         raise ValueError(f"offset must be 'apply' or 'discard', not {offset!r}")
     trimmed = F.trim(text)
     value = F.when(trimmed.contains("."), F.regexp_replace(trimmed, r"(\.\d{6})\d+", "$1")).otherwise(trimmed)
     if offset == OFFSET_DISCARD:
-        value = F.regexp_replace(value, r"(?:Z|[+-]\d{2}:\d{2})$", "")
+        value = F.regexp_replace(value, _OFFSET_AT_END, "")
+    # The guard regex has fixed the shape, so an offset is a final "Z" or a sign six
+    # characters from the end; only a value with a time of day (a colon) has one,
+    # which keeps "2024-01-05" from reading as an offset.
+    has_offset = value.contains(":") & (value.endswith("Z") | F.substring(value, -6, 1).isin("+", "-"))
+    value = F.when(has_offset, value).otherwise(F.concat(value, F.lit("Z")))
     # One pattern per value: a failed parse is costly, so pick the form by its separator.
     parsed = F.when(value.contains("T"), _parse(value, (_T_FORM,))).otherwise(_parse(value, (_SPACE_FORM,)))
     return F.when(trimmed.rlike(_FLEXIBLE), parsed)
@@ -59,8 +67,9 @@ def parse_warehouse_time(text: Column) -> Column:
     time.  ``T`` separators, fractions and offsets are rejected.  Read as UTC.
     """
     trimmed = F.trim(text)
-    parsed = F.when(trimmed.contains(":"), _parse(trimmed, _WAREHOUSE_FORMS[:1])).otherwise(
-        _parse(trimmed, _WAREHOUSE_FORMS[1:])
+    zoned = F.concat(trimmed, F.lit("Z"))
+    parsed = F.when(trimmed.contains(":"), _parse(zoned, _WAREHOUSE_FORMS[:1])).otherwise(
+        _parse(zoned, _WAREHOUSE_FORMS[1:])
     )
     return F.when(trimmed.rlike(_WAREHOUSE), parsed)
 

@@ -216,3 +216,23 @@ def test_signal_log_append_only(spark, scratch_dir):
     assert skip_existing(rows, log).count() == 0
     only = log.select("ts_date").distinct().collect()
     assert [r.ts_date for r in only] == [dt.date(2024, 2, 29)]
+
+
+def test_time_parsing_ignores_session_zone(spark):
+    """The parsers give UTC whatever the session time zone is."""
+    df = spark.createDataFrame([("2024-01-05 10:30:00",), ("2024-01-05",), ("2024-01-05T10:30:00-05:00",)], "t string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(
+            F.unix_seconds(parse_bar_time(F.col("t"))).alias("a"),
+            F.unix_seconds(parse_bar_time(F.col("t"), OFFSET_DISCARD)).alias("d"),
+            F.unix_seconds(parse_warehouse_time(F.col("t"))).alias("w"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in got] == [
+        (1704450600, 1704450600, 1704450600),
+        (1704412800, 1704412800, 1704412800),
+        (1704468600, 1704450600, None),
+    ]
