@@ -8,7 +8,7 @@ inferred from the rest of a column), runs inside the JVM, and returns a UTC
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Date, optional time of day with optional fraction, optional UTC offset ("Z" or "+hh:mm").
@@ -19,12 +19,21 @@ _WAREHOUSE = r"^\d{4}-\d{1,2}-\d{1,2}(?: \d{1,2}:\d{1,2}:\d{1,2})?$"
 # Datetime patterns applied once a value has passed the matching regex above.  The
 # regex fixes the shape (four-digit year, one- or two-digit fields); the pattern
 # checks that the date and time exist (no 2025-02-30, no 24:00:00).
-# Every value reaches the pattern with an offset ("Z" is added when it has none),
-# so the result never depends on the session time zone.
-_SPACE_FORM = "yyyy-M-d[ H:m:s[.SSSSSS]]XXX"
-_T_FORM = "yyyy-M-d'T'H:m:s[.SSSSSS]XXX"
-_WAREHOUSE_FORMS = ("yyyy-M-d H:m:sXXX", "yyyy-M-dXXX")
+# In a UTC session a value without an offset already reads as UTC, so the offset is
+# optional (the faster patterns).  In any other session every value is given an
+# offset ("Z" when it has none), so the result never depends on the session zone.
+_UTC_FORMS = ("yyyy-M-d[ H:m:s[.SSSSSS][XXX]]", "yyyy-M-d'T'H:m:s[.SSSSSS][XXX]")
+_ZONED_FORMS = ("yyyy-M-d[ H:m:s[.SSSSSS]]XXX", "yyyy-M-d'T'H:m:s[.SSSSSS]XXX")
+_WAREHOUSE_UTC = ("yyyy-M-d H:m:s", "yyyy-M-d")
+_WAREHOUSE_ZONED = ("yyyy-M-d H:m:sXXX", "yyyy-M-dXXX")
 _OFFSET_AT_END = r"(?:Z|[+-]\d{2}:\d{2})$"
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "Universal", "Zulu"}
+
+
+def _session_is_utc() -> bool:
+    """Whether the active session reads zone-less text as UTC (checked when the plan is built)."""
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
 
 OFFSET_APPLY = "apply"
 OFFSET_DISCARD = "discard"
@@ -50,13 +59,17 @@ def parse_bar_time(text: Column, offset: str = OFFSET_APPLY) -> Column:
     value = F.when(trimmed.contains("."), F.regexp_replace(trimmed, r"(\.\d{6})\d+", "$1")).otherwise(trimmed)
     if offset == OFFSET_DISCARD:
         value = F.regexp_replace(value, _OFFSET_AT_END, "")
-    # The guard regex has fixed the shape, so an offset is a final "Z" or a sign six
-    # characters from the end; only a value with a time of day (a colon) has one,
-    # which keeps "2024-01-05" from reading as an offset.
-    has_offset = value.contains(":") & (value.endswith("Z") | F.substring(value, -6, 1).isin("+", "-"))
-    value = F.when(has_offset, value).otherwise(F.concat(value, F.lit("Z")))
+    if _session_is_utc():
+        space_form, t_form = _UTC_FORMS
+    else:
+        space_form, t_form = _ZONED_FORMS
+        # The guard regex has fixed the shape, so an offset is a final "Z" or a sign
+        # six characters from the end; only a value with a time of day (a colon) has
+        # one, which keeps "2024-01-05" from reading as an offset.
+        has_offset = value.contains(":") & (value.endswith("Z") | F.substring(value, -6, 1).isin("+", "-"))
+        value = F.when(has_offset, value).otherwise(F.concat(value, F.lit("Z")))
     # One pattern per value: a failed parse is costly, so pick the form by its separator.
-    parsed = F.when(value.contains("T"), _parse(value, (_T_FORM,))).otherwise(_parse(value, (_SPACE_FORM,)))
+    parsed = F.when(value.contains("T"), _parse(value, (t_form,))).otherwise(_parse(value, (space_form,)))
     return F.when(trimmed.rlike(_FLEXIBLE), parsed)
 
 
@@ -67,10 +80,11 @@ def parse_warehouse_time(text: Column) -> Column:
     time.  ``T`` separators, fractions and offsets are rejected.  Read as UTC.
     """
     trimmed = F.trim(text)
-    zoned = F.concat(trimmed, F.lit("Z"))
-    parsed = F.when(trimmed.contains(":"), _parse(zoned, _WAREHOUSE_FORMS[:1])).otherwise(
-        _parse(zoned, _WAREHOUSE_FORMS[1:])
-    )
+    if _session_is_utc():
+        value, (with_time, date_only) = trimmed, _WAREHOUSE_UTC
+    else:
+        value, (with_time, date_only) = F.concat(trimmed, F.lit("Z")), _WAREHOUSE_ZONED
+    parsed = F.when(trimmed.contains(":"), _parse(value, (with_time,))).otherwise(_parse(value, (date_only,)))
     return F.when(trimmed.rlike(_WAREHOUSE), parsed)
 
 
