@@ -140,11 +140,18 @@ def update_report(
         F.max(F.col("ts").isNotNull() & ~F.col("failed")).alias("_applied"),
     )
     run_bars = events.where(F.col("ts").isNotNull() & ~F.col("failed")).select("symbol", "ts", "batch_id")
-    lines = valid_stored_lines(price_files).join(listed, "symbol", "left_semi")
-    raw = lines.groupBy("symbol").agg(F.count(F.lit(1)).alias("_raw"))
+    # Stored lines per bar time, from one scan: both the raw line count and the
+    # distinct stored times come from it (Spark reuses its exchange).
+    stored = (
+        valid_stored_lines(price_files)
+        .join(listed, "symbol", "left_semi")
+        .groupBy("symbol", "ts")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    raw = stored.groupBy("symbol").agg(F.sum("_lines").alias("_raw"))
     # The run in which each bar time first appears; stored times count as run 0.
     first_seen = (
-        lines.select("symbol", "ts", F.lit(0).cast("long").alias("batch_id"))
+        stored.select("symbol", "ts", F.lit(0).cast("long").alias("batch_id"))
         .unionByName(run_bars.select("symbol", "ts", "batch_id"))
         .groupBy("symbol", "ts")
         .agg(F.min("batch_id").alias("batch_id"))
