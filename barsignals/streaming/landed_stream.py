@@ -19,8 +19,8 @@ Progress is checkpointed by Spark in the given checkpoint folder; a restarted
 query resumes after the last committed micro-batch.  Row windows are not allowed
 on streaming DataFrames, so all windowed work happens on the static DataFrame of
 each micro-batch.  A response re-landed in a later micro-batch is recognised by
-its ``response_id``: decode output is keyed by it and the merge order makes the
-second copy a no-op.
+its ``response_id`` and dropped in the stream (a ``fetched_at`` watermark bounds
+that state); the merge order would make a second copy a no-op anyway.
 """
 
 from __future__ import annotations
@@ -58,12 +58,21 @@ class StreamFolders:
     signal_log: str
 
 
-def read_landed(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of responses, oldest file first."""
+def read_landed(
+    spark: SparkSession, landing: str, files_per_trigger: int | None = None, copy_delay: str = "3 days"
+) -> DataFrame:
+    """The landing folder as a stream of responses, oldest file first, copies dropped.
+
+    A response landed twice is the identical row, so both copies carry the same
+    ``fetched_at``; de-duplicating on ``response_id`` within a ``fetched_at``
+    watermark drops the second copy while keeping the state bounded by
+    ``copy_delay``.
+    """
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
+    stream = reader.parquet(landing)
+    return stream.withWatermark("fetched_at", copy_delay).dropDuplicatesWithinWatermark(["response_id"])
 
 
 def _decode_batch(batch: DataFrame, epoch: int, folders: StreamFolders) -> None:
@@ -192,9 +201,8 @@ def publish_all(spark: SparkSession, universe: DataFrame, folders: StreamFolders
 
 
 def decoded_rows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Decoded bars written so far; a response re-landed in a later micro-batch counts once."""
-    rows = spark.read.parquet(folders.decoded).drop("epoch")
-    return rows.dropDuplicates(["response_id", "pos"])
+    """Decoded bars written so far (copies were dropped in the stream, replays overwrite)."""
+    return spark.read.parquet(folders.decoded).drop("epoch")
 
 
 def latest_published(spark: SparkSession, folders: StreamFolders, universe: DataFrame) -> DataFrame:
