@@ -236,3 +236,30 @@ def test_time_parsing_ignores_session_zone(spark):
         (1704412800, 1704412800, 1704412800),
         (1704468600, 1704450600, None),
     ]
+
+
+def test_flat_csv_folder(spark, scratch_dir):
+    """Every *.csv under a folder as raw lines, the symbol taken from data/raw/<symbol>.csv."""
+    import os
+
+    raw = f"{scratch_dir}/data/raw"
+    os.makedirs(f"{raw}/old")
+    files = {
+        f"{raw}/AAA.csv": "time,o,h,l,c,v\n2024-01-02,1,2,0.5,1.5,10\n2024-01-03,1,2,0.5,1.6,11\n",
+        f"{raw}/^IDX.csv": "time,o,h,l,c,v\n2024-01-02 00:00:00,5,6,4,5.5,0\n",
+        f"{raw}/B+C.csv": "time,o,h,l,c,v\njunk,1,1,1,1,1\n",
+        f"{raw}/old/AAA.csv": "time,o,h,l,c,v\n2023-12-29,1,1,1,1,1\n",
+        f"{raw}/AAA_summary.json": '{"bars": 2}',
+    }
+    for path, text in files.items():
+        with open(path, "w") as fh:
+            fh.write(text)
+    rows = storage.read_flat_csv(spark, f"{scratch_dir}/data").collect()
+    got = sorted(((r.symbol, r.time, r.c) for r in rows), key=lambda t: (t[0] or "", t[1]))
+    assert got == [
+        (None, "2023-12-29", 1.0),
+        ("AAA", "2024-01-02", 1.5),
+        ("AAA", "2024-01-03", 1.6),
+        ("B+C", "junk", 1.0),
+        ("^IDX", "2024-01-02 00:00:00", 5.5),
+    ]
