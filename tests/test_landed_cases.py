@@ -263,3 +263,27 @@ def test_flat_csv_folder(spark, scratch_dir):
         ("B+C", "junk", 1.0),
         ("^IDX", "2024-01-02 00:00:00", 5.5),
     ]
+
+
+def test_external_table_and_views(spark, scratch_dir):
+    """An external CSV table over a folder of bar files feeds the prices and signal views."""
+    import os
+
+    from barsignals.plans import catalog
+
+    raw = f"{scratch_dir}/data/raw"
+    os.makedirs(raw)
+    with open(f"{raw}/AAA.csv", "w") as fh:
+        fh.write("time,o,h,l,c,v\n" + "".join(f"2024-01-{d:02d},1,2,0.5,{d},10\n" for d in range(1, 29)))
+    with open(f"{raw}/AAA_summary.json", "w") as fh:
+        fh.write('{"bars": 28}')
+    lines = catalog.register_external_lines(spark, "barsignals_test", f"{scratch_dir}/data")
+    listing = catalog.register_catalog(spark, lines, "barsignals_test", f"{scratch_dir}/signals")
+    assert {"maco_signals", "prices_ext", "prices", "maco_view"} <= {r.name for r in listing.collect()}
+    assert spark.sql("SELECT count(*) FROM barsignals_test.prices_ext").first()[0] == 28
+    view = spark.sql("SELECT symbol, ts, c, sma_s FROM maco_view ORDER BY ts").collect()
+    assert [r.symbol for r in view] == ["AAA"] * 28
+    assert view[-1].sma_s == sum(range(9, 29)) / 20
+    # Registering again replaces the table and views without touching the files.
+    catalog.register_external_lines(spark, "barsignals_test", f"{scratch_dir}/data")
+    assert os.path.exists(f"{raw}/AAA.csv")
