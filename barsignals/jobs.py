@@ -371,13 +371,6 @@ def bar_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.bar_corrections(price_files, responses, universe)
 
 
-def high_water_mark_by_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed entries with their latest stored bar time (null when none)."""
-    price_files, universe = _tables(spark, data_dir, "price_files", "universe")
-    hwm = analytics.high_water_mark(valid_stored_lines(price_files))
-    return listed_symbols(universe).join(hwm, "symbol", "left")
-
-
 def stale_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed symbols without a bar in the seven days before the run."""
     price_files, universe = _tables(spark, data_dir, "price_files", "universe")
