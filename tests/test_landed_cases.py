@@ -179,6 +179,8 @@ def test_backfill_first_row_wins(spark):
     assert report == {"AAA": (2, False), "NEW": (None, True)}
     with pytest.raises(KeyError):
         backfill.backfill_bars(vendor.drop("Volume"), universe)
+    with pytest.raises(RuntimeError, match="NEW"):
+        backfill.backfill_report(vendor, universe, strict=True)
 
 
 def test_symbol_csv_round_trip(spark, scratch_dir):
@@ -199,6 +201,9 @@ def test_symbol_csv_round_trip(spark, scratch_dir):
     storage.write_symbol_csv(bars.where(F.col("symbol") == "0700").limit(1), root)
     counts = {r.symbol: r["count"] for r in storage.read_symbol_csv(spark, root).groupBy("symbol").count().collect()}
     assert counts == {"EX:PAIR": 3, "^IDX": 3, "BRK.B": 3, "B+C": 3, "0700": 1}
+    # Reading named symbols only; a name without a file gives no rows.
+    picked = storage.read_symbol_csv(spark, root, ["^IDX", "NOPE"]).select("symbol").distinct().collect()
+    assert [r.symbol for r in picked] == ["^IDX"]
 
 
 def test_signal_log_append_only(spark, scratch_dir):
