@@ -510,15 +510,20 @@ def sink_signals_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One scheduled run: merge the run's responses, rewrite touched symbols, publish, report."""
+    """One scheduled run: merge the run's responses, rewrite touched symbols, publish, report.
+
+    A symbol whose run failed is left as stored.  The report and the merged bars
+    are each computed once (materialised), then the touched symbols' files are
+    replaced in the bar store and the latest signals are appended through the
+    signal table.  Rerunning gives the same stored bars.
+    """
     price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
     run = responses.where(F.col("batch_id") == DAILY_BATCH_ID)
-    report = incremental.update_report(price_files, run, universe, DAILY_BATCH_ID)
-    root = job_folder(spark, "daily-run")
-    ok_symbols = report.where(~F.col("failed")).select("symbol")
-    merged = incremental.upsert_bars(price_files, run.join(ok_symbols, "symbol", "left_semi"), universe)
-    touched = incremental.incoming_bars(run.join(ok_symbols, "symbol", "left_semi"), universe).select("symbol").distinct()
-    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{root}/bars")
+    report = incremental.update_report(price_files, run, universe, DAILY_BATCH_ID).checkpoint()
+    applied = run.join(report.where(~F.col("failed")).select("symbol"), "symbol", "left_semi")
+    merged = incremental.upsert_bars(price_files, applied, universe).checkpoint()
+    touched = incremental.incoming_bars(applied, universe).select("symbol").distinct()
+    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{store_root(spark, 'update')}/bars")
     rows = publish.publish_latest(merged, universe, RUN_AS_OF)
-    storage.append_signals(publish.with_partition_day(rows), f"{root}/signal_log")
+    publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
     return report
