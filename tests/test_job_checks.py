@@ -51,3 +51,20 @@ def test_signal_append_keeps_existing_rows(spark, data_root):
     new = jobs.publish_latest_job(spark, d)
     assert out.count() == log.count() + new.count()
     assert out.where(F.col("ts_date") != F.to_date("ts")).count() == 0
+
+
+@pytest.mark.parametrize("job", ["daily_run_job", "upsert_bars_job"])
+def test_rerun_leaves_the_same_store(spark, data_root, scratch_dir, job):
+    from barsignals.session import STORE_ROOT_CONF
+    from barsignals.sources import storage
+
+    d = f"{data_root}/odd"
+    spark.conf.set(STORE_ROOT_CONF, scratch_dir)
+    try:
+        getattr(jobs, job)(spark, d).count()
+        first = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/update/bars").collect()), key=repr)
+        getattr(jobs, job)(spark, d).count()
+        second = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/update/bars").collect()), key=repr)
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
+    assert first and first == second
