@@ -247,6 +247,7 @@ def test_flat_csv_folder(spark, scratch_dir):
     """Every *.csv under a folder as raw lines, the symbol taken from data/raw/<symbol>.csv."""
     import os
 
+    # Bar files below are made up for the test.
     raw = f"{scratch_dir}/data/raw"
     os.makedirs(f"{raw}/old")
     files = {
@@ -276,6 +277,7 @@ def test_external_table_and_views(spark, scratch_dir):
 
     from barsignals.plans import catalog
 
+    # Bar files below are made up for the test.
     raw = f"{scratch_dir}/data/raw"
     os.makedirs(raw)
     with open(f"{raw}/AAA.csv", "w") as fh:
