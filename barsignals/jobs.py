@@ -205,6 +205,12 @@ def signal_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return view
 
 
+def signal_view_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and month, true, false and undecided flags of the warm-up signal view."""
+    (price_files,) = _tables(spark, data_dir, "price_files")
+    return catalog.signal_view_rollup(price_files, bar_split(price_files))
+
+
 def register_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the namespace and signal table, and (re)register the line table and both views."""
     (price_files,) = _tables(spark, data_dir, "price_files")
