@@ -71,25 +71,25 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def words(chunk: Chunk, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word starts, its 64-bit hash, and the index of each row's first word.
-
-    The last array has one more entry than there are rows.  A word is a run of bytes other
-    than ASCII white space; its hash depends on its bytes alone.
-    """
-    data = LOWER[chunk.data] if lower else chunk.data
-    if not len(data):
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.zeros(len(chunk) + 1, np.int64)
-    inside = WORD_BYTE[data]
-    breaks = np.zeros(len(data) + 1, bool)
+def bounds(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends.  A word is a run of bytes other than ASCII white space in one text."""
+    inside = WORD_BYTE[chunk.data]
+    breaks = np.zeros(len(inside) + 1, bool)
     breaks[chunk.offsets] = True
-    starts = inside.copy()
+    starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1] | breaks[1:-1]
-    ends = inside.copy()
     ends[:-1] &= ~inside[1:] | breaks[1:-1]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def words(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts, its 64-bit hash with A to Z lower-cased, and the index of each row's first word.
+
+    The last array has one more entry than there are rows.  A hash depends on the word's bytes alone.
+    """
+    starts, ends = bounds(chunk)
+    up, down = _powers(1 << max(20, len(chunk.data).bit_length()))
+    sums = np.zeros(len(chunk.data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[LOWER[chunk.data]] * up[: len(chunk.data)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return starts, hashes, np.searchsorted(starts, chunk.offsets)
