@@ -134,7 +134,8 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ngr
 
     candidates = written(met.select("id").distinct(), "candidates")
     sets = written(
-        rows.join(candidates, "id", "left_semi").mapInArrow(lambda it: _full_sets(it, ngram), "id long, ngrams array<long>"), "ngram-sets"
+        # Candidates grow with the documents, so they are never broadcast.
+        rows.join(candidates.hint("merge"), "id", "left_semi").mapInArrow(lambda it: _full_sets(it, ngram), "id long, ngrams array<long>"), "ngram-sets"
     )
     # Under the order of rarest n-grams first: how many of a document's n-grams other candidates have too.
     each = sets.select("id", F.explode("ngrams").alias("ngram"))
@@ -156,12 +157,13 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ngr
         F.max(F.struct(rank.alias("rank"), "component")).component.alias("main"), F.min("component").alias("least"), F.max("component").alias("most")
     )
     open_filters = written(parts.where("least != most").select("filter", "main"), "open-filters")
-    still = grouped.join(open_filters, "filter")
-    a = still.where("component != main").select("filter", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "support", "component")])
-    b = still.select("filter", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "support", "component")])
+    still = grouped.join(open_filters, "filter").join(single.select("id", "filters"), "id")
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("filter", "id", "n", "support", "component", "filters")]
     possible = _reaches(F.least("support_a", "support_b", "n_a", "n_b"), "n_a", "n_b")
-    b = b.withColumnRenamed("filter", "filter_b")
-    pairs = a.join(b, (F.col("filter") == F.col("filter_b")) & (F.col("component_a") != F.col("component_b")) & possible)
+    # A pair that shares several filters is taken at the first of them alone.
+    first = F.array_intersect("filters_a", "filters_b")[0] == F.col("filter_a")
+    met_again = (F.col("filter_a") == F.col("filter_b")) & (F.col("component_a") != F.col("component_b")) & possible & first
+    pairs = still.where("component != main").select(side("a")).join(still.select(side("b")), met_again)
     pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     more = written(_verified(pairs, sets), "more-links")
     if more.head(1):
