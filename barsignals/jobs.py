@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from barsignals.config import utc
+from barsignals.config import BAR_VALUES, utc
 from barsignals.functions import OFFSET_APPLY, OFFSET_DISCARD, parse_warehouse_time
 from barsignals.plans import analytics, backfill, catalog, incremental, publish, quality
 from barsignals.operators.series import SplitPolicy
@@ -530,6 +530,9 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = incremental.upsert_bars(price_files, applied, universe).checkpoint()
     touched = incremental.incoming_bars(applied, universe).select("symbol").distinct()
     storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{store_root(spark, 'update')}/bars")
-    rows = publish.publish_latest(merged, universe, RUN_AS_OF)
+    # Untouched symbols keep their stored lines, repeated times included; signals need one bar per time.
+    untouched = stored_bars(price_files).join(touched, "symbol", "left_anti").select("symbol", "ts", *BAR_VALUES)
+    current = untouched.unionByName(merged.join(touched, "symbol", "left_semi").select("symbol", "ts", *BAR_VALUES))
+    rows = publish.publish_latest(current, universe, RUN_AS_OF)
     publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
     return report

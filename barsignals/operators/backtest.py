@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barsignals.config import DEFAULTS
 from barsignals.operators.dedupe import keep_last
 from barsignals.operators.series import SplitPolicy, hot_series_widths, run_windows
-from barsignals.operators.signals import add_trailing_sums
+from barsignals.operators.signals import add_trailing_sums, sign_of_difference
 
 
 def trades(
@@ -73,7 +73,8 @@ def trades(
     both = closed.unionByName(still_open)
     return both.select(
         *keys, "entry_ts", "entry_close", "exit_ts", "exit_close",
-        (F.col("exit_close") / F.col("entry_close") - F.lit(1.0)).alias("ret"),
+        # A trade entered at a close of zero has no return.
+        (F.try_divide("exit_close", "entry_close") - F.lit(1.0)).alias("ret"),
     )
 
 
@@ -92,10 +93,9 @@ def _grid_flags(
     cmps = []
     for s, lg in pairs:
         ok = (F.col(f"_n_{s}") == s) & (F.col(f"_n_{lg}") == lg)
-        diff = F.col(f"_sum_{s}") * F.lit(lg).cast("decimal(4,0)") - F.col(f"_sum_{lg}") * F.lit(s).cast(
-            "decimal(4,0)"
-        )
-        cmps.append(F.when(ok, F.signum(diff)).alias(f"_cmp_{s}_{lg}"))
+        short_side = F.col(f"_sum_{s}") * F.lit(lg).cast("decimal(4,0)")
+        long_side = F.col(f"_sum_{lg}") * F.lit(s).cast("decimal(4,0)")
+        cmps.append(F.when(ok, sign_of_difference(short_side, long_side)).alias(f"_cmp_{s}_{lg}"))
     staged = staged.select(*df.columns, *cmps)
     dirs = []
     for s, lg in pairs:
@@ -153,7 +153,7 @@ def grid_results(bars: DataFrame, pairs: Sequence[tuple[int, int]], split: Split
     closed = trades(events, keys, grid_hot).where(F.col("exit_ts").isNotNull())
     per_pair = closed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"),
-        F.product(F.col("exit_close") / F.col("entry_close")).alias("growth"),
+        F.product(F.try_divide("exit_close", "entry_close")).alias("growth"),
     )
     # Every symbol with bars gets one row per pair, trades or not.
     pair_list = F.array(*[F.struct(F.lit(s).alias("short_win"), F.lit(lg).alias("long_win")) for s, lg in pairs])

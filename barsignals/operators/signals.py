@@ -43,6 +43,11 @@ def _decimal_close(c: Column, precision: int, scale: int) -> Column:
     return c.try_cast(f"decimal({precision},{scale})")
 
 
+def sign_of_difference(a: Column, b: Column) -> Column:
+    """1, 0 or -1 as ``a`` is above, equal to or below ``b``; subtracting wide decimals would lose their last place."""
+    return F.when(a > b, F.lit(1)).when(a < b, F.lit(-1)).when(a == b, F.lit(0))
+
+
 def add_trailing_sums(df: DataFrame, value: Column, w: Window, sizes: dict[str, int]) -> DataFrame:
     """Add ``_sum_<name>`` and ``_n_<name>``: sum and count of non-null ``value`` over the last ``n`` rows.
 
@@ -85,15 +90,13 @@ def _signals(
         ok_l = F.col("_n_l") == long
         sma_s = F.when(ok_s, F.col("_sum_s") / F.lit(short).cast("decimal(4,0)"))
         sma_l = F.when(ok_l, F.col("_sum_l") / F.lit(long).cast("decimal(4,0)"))
-        diff = times("_sum_s", F.lit(long)) - times("_sum_l", F.lit(short))
-        cmp = F.when(ok_s & ok_l, F.signum(diff))
+        cmp = F.when(ok_s & ok_l, sign_of_difference(times("_sum_s", F.lit(long)), times("_sum_l", F.lit(short))))
     elif warmup == PARTIAL:
         ok_s = F.col("_n_s") > 0
         ok_l = F.col("_n_l") > 0
         sma_s = F.when(ok_s, F.col("_sum_s") / F.col("_n_s").cast("decimal(4,0)"))
         sma_l = F.when(ok_l, F.col("_sum_l") / F.col("_n_l").cast("decimal(4,0)"))
-        diff = times("_sum_s", F.col("_n_l")) - times("_sum_l", F.col("_n_s"))
-        cmp = F.when(ok_s & ok_l, F.signum(diff))
+        cmp = F.when(ok_s & ok_l, sign_of_difference(times("_sum_s", F.col("_n_l")), times("_sum_l", F.col("_n_s"))))
     else:
         raise ValueError(f"warmup must be 'full' or 'partial', not {warmup!r}")
 

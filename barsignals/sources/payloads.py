@@ -28,6 +28,10 @@ NO_DATA = "no_data"
 FAILED = "failed"
 
 
+# The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
+
+
 def _parsed(df: DataFrame) -> DataFrame:
     return df.withColumn("_p", F.from_json(F.col("payload"), PAYLOAD_SCHEMA)).withColumn(
         "_is_object", F.json_object_keys(F.col("payload")).isNotNull()
@@ -53,12 +57,18 @@ def _same_lengths() -> Column:
     return same
 
 
+def _unreadable_time() -> Column:
+    """A bar time beyond the years that a timestamp holds, such as one in microseconds."""
+    return F.coalesce(F.exists("_p.t", lambda t: F.abs(t) > LAST_SECOND), F.lit(False))
+
+
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``outcome`` (bars / no_data / failed) and ``reason`` (failed only).
 
     Reasons: ``fetch_error`` (error text set), ``bad_json`` (payload is not a JSON
     object), ``missing_array`` (status ok with times but a value array absent),
-    ``ragged`` (arrays of unequal length).
+    ``ragged`` (arrays of unequal length), ``bad_time`` (a time that is no date up to
+    the year 9999).
     """
     p = _parsed(responses)
     reason = (
@@ -67,6 +77,7 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(~F.col("_is_object"), F.lit("bad_json"))
         .when(_has_times() & ~_all_arrays(), F.lit("missing_array"))
         .when(_has_times() & ~_same_lengths(), F.lit("ragged"))
+        .when(_has_times() & _unreadable_time(), F.lit("bad_time"))
     )
     outcome = (
         F.when(reason.isNotNull(), F.lit(FAILED))

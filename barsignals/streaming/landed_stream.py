@@ -58,21 +58,16 @@ class StreamFolders:
     signal_log: str
 
 
-def read_landed(
-    spark: SparkSession, landing: str, files_per_trigger: int | None = None, copy_delay: str = "3 days"
-) -> DataFrame:
-    """The landing folder as a stream of responses, oldest file first, copies dropped.
-
-    A response landed twice is the identical row, so both copies carry the same
-    ``fetched_at``; de-duplicating on ``response_id`` within a ``fetched_at``
-    watermark drops the second copy while keeping the state bounded by
-    ``copy_delay``.
+def read_landed(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a stream of responses, however late and in whatever order they land.
+
+    The stream keeps no state: a response landed twice passes twice, and what is made
+    of it absorbs the copy (the merge by its order, the decoded rows when they are read).
     """
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing)
-    return stream.withWatermark("fetched_at", copy_delay).dropDuplicatesWithinWatermark(["response_id"])
+    return reader.parquet(landing)
 
 
 def _decode_batch(batch: DataFrame, epoch: int, folders: StreamFolders) -> None:
@@ -105,6 +100,11 @@ def store_bars(spark: SparkSession, store: str) -> DataFrame:
     return read_store(spark, store).select("symbol", "ts", *BAR_VALUES)
 
 
+def _current_bars(spark: SparkSession, store: str) -> DataFrame:
+    """One bar per symbol and time, the last stored line of a repeated time winning."""
+    return keep_last(read_store(spark, store), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES)).select("symbol", "ts", *BAR_VALUES)
+
+
 def _merge_batch(spark: SparkSession, batch: DataFrame, universe: DataFrame, store: str) -> DataFrame | None:
     """Merge a micro-batch into the store; return the touched symbols (or None)."""
     incoming = (
@@ -147,7 +147,7 @@ def _ensure_log(spark: SparkSession, path: str) -> None:
 
 
 def _publish(spark: SparkSession, symbols: DataFrame, folders: StreamFolders, as_of) -> None:
-    bars = store_bars(spark, folders.store).join(symbols, "symbol", "left_semi")
+    bars = _current_bars(spark, folders.store).join(symbols, "symbol", "left_semi")
     stamp = F.coalesce(F.lit(as_of).cast("timestamp"), F.current_timestamp())
     rows = latest_signals(bars, None).withColumn("ingested_at", stamp)
     log = spark.read.schema(LOG_SCHEMA).parquet(folders.signal_log)
@@ -201,11 +201,11 @@ def publish_all(spark: SparkSession, universe: DataFrame, folders: StreamFolders
 
 
 def decoded_rows(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """Decoded bars written so far (copies were dropped in the stream, replays overwrite)."""
-    return spark.read.parquet(folders.decoded).drop("epoch")
+    """Decoded bars written so far; a response landed twice counts once, and replays overwrite."""
+    return spark.read.parquet(folders.decoded).drop("epoch").dropDuplicates(["response_id", "pos"])
 
 
 def latest_published(spark: SparkSession, folders: StreamFolders, universe: DataFrame) -> DataFrame:
     """Each listed symbol's signal for its newest merged bar."""
-    bars = store_bars(spark, folders.store).join(listed_symbols(universe), "symbol", "left_semi")
+    bars = _current_bars(spark, folders.store).join(listed_symbols(universe), "symbol", "left_semi")
     return latest_signals(bars, None, DEFAULTS.publish_lookback).drop("ingested_at")
