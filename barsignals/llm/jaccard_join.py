@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsignals.llm.bytes_text import Chunk, chunks, mixed, words
@@ -102,17 +102,17 @@ def _full_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], names=["id", "ngrams"])
 
 
-def _reaches(common, n_a, n_b):
-    return common * (100 + SIMILARITY) >= SIMILARITY * (F.col(n_a) + F.col(n_b))
+def _reaches(common: Column) -> Column:
+    """Whether so many common n-grams link sets of ``n_a`` and ``n_b``."""
+    return common * (100 + SIMILARITY) >= SIMILARITY * (F.col("n_a") + F.col("n_b"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
-    a = sets.select(F.col("id").alias("a"), F.col("ngrams").alias("of_a"))
-    b = sets.select(F.col("id").alias("b"), F.col("ngrams").alias("of_b"))
+    a = sets.select(F.col("id").alias("a"), F.size("ngrams").alias("n_a"), F.col("ngrams").alias("of_a"))
+    b = sets.select(F.col("id").alias("b"), F.size("ngrams").alias("n_b"), F.col("ngrams").alias("of_b"))
     both = pairs.select("a", "b").join(a, "a").join(b, "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common * (100 + SIMILARITY) >= SIMILARITY * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return both.where(_reaches(F.size(F.array_intersect("of_a", "of_b")))).select("a", "b")
 
 
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ngram: int = NGRAM) -> DataFrame:
@@ -146,26 +146,30 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ngr
     # First every document with the best supported one of those it meets.
     rank = F.struct((F.col("support") / F.col("n")).alias("share"), "n", "id")
     best = met.groupBy("filter").agg(F.max(rank).alias("rank"))
-    stars = met.join(best, "filter").where(F.col("id") != F.col("rank.id")).groupBy("id").agg(F.max("rank").alias("rank"))
-    links = written(_verified(stars.select(F.col("id").alias("a"), F.col("rank.id").alias("b")), sets), "first-links")
+    stars = written(met.join(best, "filter").where(F.col("id") != F.col("rank.id")).select("id", "rank").distinct(), "stars")
+    nearest = stars.groupBy("id").agg(F.max("rank").alias("rank"))
+    links = written(_verified(nearest.select(F.col("id").alias("a"), F.col("rank.id").alias("b")), sets), "first-links")
     groups = connected_components(links)
 
-    # Then the pairs that are not in one group yet; those of a filter's largest part need no comparing with each other.
-    grouped = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    grouped = written(grouped, "grouped-filters")
-    parts = grouped.groupBy("filter").agg(
-        F.max(F.struct(rank.alias("rank"), "component")).component.alias("main"), F.min("component").alias("least"), F.max("component").alias("most")
+    # Then the pairs that meet but are not in one group yet.  All that meet, directly or through others, are one
+    # cluster, so that each document's set travels once; those of a cluster's largest group aren't compared again.
+    clusters = connected_components(stars.select(F.col("id").alias("a"), F.col("rank.id").alias("b")))
+    clusters = clusters.withColumnRenamed("component", "cluster").join(groups, "id", "left")
+    clusters = written(clusters.withColumn("component", F.coalesce("component", "id")), "clusters")
+    sizes = clusters.groupBy("cluster", "component").count().groupBy("cluster")
+    sizes = sizes.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+    still = clusters.join(sizes.where("groups > 1"), "cluster").join(met.select("id", "n", "support").distinct(), "id")
+    still = written(still.join(sets, "id").join(single.select("id", "filters"), "id"), "open-clusters")
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("cluster", "id", "n", "support", "component", "filters", "ngrams")]
+    linked = (
+        (F.col("cluster_a") == F.col("cluster_b"))
+        & (F.col("component_a") != F.col("component_b"))
+        & _reaches(F.least("support_a", "support_b", "n_a", "n_b"))
+        & F.arrays_overlap("filters_a", "filters_b")
+        & _reaches(F.size(F.array_intersect("ngrams_a", "ngrams_b")))
     )
-    open_filters = written(parts.where("least != most").select("filter", "main"), "open-filters")
-    still = grouped.join(open_filters, "filter").join(single.select("id", "filters"), "id")
-    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("filter", "id", "n", "support", "component", "filters")]
-    possible = _reaches(F.least("support_a", "support_b", "n_a", "n_b"), "n_a", "n_b")
-    # A pair that shares several filters is taken at the first of them alone.
-    first = F.array_intersect("filters_a", "filters_b")[0] == F.col("filter_a")
-    met_again = (F.col("filter_a") == F.col("filter_b")) & (F.col("component_a") != F.col("component_b")) & possible & first
-    pairs = still.where("component != main").select(side("a")).join(still.select(side("b")), met_again)
-    pairs = pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
-    more = written(_verified(pairs, sets), "more-links")
+    pairs = still.where("component != main").select(side("a")).join(still.select(side("b")), linked)
+    more = written(pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), "more-links")
     if more.head(1):
         groups = connected_components(links.union(more))
     groups = groups.select(F.col("id").alias("class_id"), "component")
