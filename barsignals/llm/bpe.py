@@ -28,8 +28,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # A place where one word surely ends and the next begins.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 1 << 18
-# Words remembered by one Python process; a full memory starts afresh.
-REMEMBERED_WORDS = 250_000
+# Words remembered by one Python process: the first so many, which frequent words are among.
+REMEMBERED_WORDS = 400_000
 REMEMBERED_CHARS = 40
 
 
@@ -53,9 +53,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.encode(word.encode())
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+        if len(word) <= REMEMBERED_CHARS and len(self) < REMEMBERED_WORDS:
             self[word] = packed
         return packed
 
