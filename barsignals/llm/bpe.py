@@ -29,7 +29,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 1 << 18
 # Words remembered by one Python process: the first so many, which frequent words are among.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 REMEMBERED_CHARS = 40
 
 
