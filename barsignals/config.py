@@ -19,9 +19,9 @@ class Defaults:
     new_symbol_days: int = 365
     # Bar resolution passed to the provider.
     resolution: str = "D"
-    # Decimal type used to sum closes so that equal means compare equal.
-    close_precision: int = 22
-    close_scale: int = 10
+    # Decimal type used to sum closes so that equal means compare equal: below 1e13, 15 decimals.
+    close_precision: int = 28
+    close_scale: int = 15
     # Rows above which one symbol's series is split across tasks.
     hot_series_rows: int = 2_000_000
     # Upper bound on the number of series split that way (collected to the driver).

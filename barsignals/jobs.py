@@ -9,8 +9,9 @@ session's checkpoint root and return what the written data reads back as.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from barsignals.config import BAR_VALUES, utc
@@ -306,9 +307,8 @@ def backfill_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     vh, universe = _tables(spark, data_dir, "vendor_history", "universe")
     # Computed once, then written and returned from the materialised copy.
     bars = backfill.backfill_bars(vh, universe).checkpoint()
-    root = store_root(spark, "backfill")
-    storage.write_symbol_csv(bars, f"{root}/bars")
-    backfill.backfill_report(vh, universe, bars=bars).write.mode("overwrite").parquet(f"{root}/report")
+    storage.write_symbol_csv(bars, store_root(spark, "bars"))
+    backfill.backfill_report(vh, universe, bars=bars).write.mode("overwrite").parquet(store_root(spark, "backfill-report"))
     return bars
 
 
@@ -348,13 +348,14 @@ def upsert_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols with the same merged bars.
     """
     price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
-    # Computed once, then written and returned from the materialised copy.
-    merged = incremental.upsert_bars(price_files, responses, universe).checkpoint()
+    # Each computed once, then written and returned from the materialised copies.
+    incoming = incremental.incoming_bars(responses, universe).checkpoint()
+    merged = incremental.merge_bars(price_files, incoming, universe).checkpoint()
     root = store_root(spark, "update")
     quarantine = payloads.failures(distinct_responses(responses)).drop("_p", "_is_object", "outcome")
     quarantine.write.mode("overwrite").parquet(f"{root}/quarantine")
-    touched = incremental.incoming_bars(responses, universe).select("symbol").distinct()
-    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{root}/bars")
+    touched = incoming.select("symbol").distinct()
+    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), store_root(spark, "bars"))
     incremental.update_report(price_files, responses, universe).write.mode("overwrite").parquet(f"{root}/report")
     return merged
 
@@ -432,6 +433,21 @@ def _signal_table(spark: SparkSession) -> str:
     return SIGNAL_TABLE
 
 
+def _publish(spark: SparkSession, rows: DataFrame, universe: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append signal rows to the signal table in one go; returns them and the report, which is written too.
+
+    When the append fails, the report gives the reason for every symbol that has a row.
+    """
+    rows, failure = rows.checkpoint(), None
+    try:
+        publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
+    except (PySparkException, Py4JJavaError) as e:
+        failure = str(e)
+    report = publish.publish_report(rows, universe, failure)
+    report.write.mode("overwrite").parquet(store_root(spark, "publish-report"))
+    return rows, report
+
+
 def publish_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest signal row of every listed symbol with bars, stamped with the run's clock.
 
@@ -439,30 +455,27 @@ def publish_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     in one append, and the per-symbol publish report is written beside it.
     """
     bars, universe = _listed_bars(spark, data_dir)
-    rows = publish.publish_latest(bars, universe, RUN_AS_OF).checkpoint()
-    publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
-    publish.publish_report(bars, universe).write.mode("overwrite").parquet(store_root(spark, "publish-report"))
-    return rows
+    return _publish(spark, publish.publish_latest(bars, universe, RUN_AS_OF), universe)[0]
 
 
 def publish_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listed entry, ok or no_data."""
+    """Publish the latest signals; per listed entry, whether its row was appended (ok, no_data or an error)."""
     bars, universe = _listed_bars(spark, data_dir)
-    return publish.publish_report(bars, universe)
+    return _publish(spark, publish.publish_latest(bars, universe, RUN_AS_OF), universe)[1]
 
 
 def publish_skip_existing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest signal rows the log does not hold yet, appended to the log.
 
-    The landed log is first copied into a day-partitioned log folder; the new rows
-    are computed against it, materialised (so that the answer does not change once
-    they are in the log), and appended.  A rerun against that log yields no rows.
+    The log is the landed table and the day-partitioned folder that this job appends
+    to.  The new rows are materialised first, so that the answer does not change once
+    they are in the log.  A rerun with the same store folder yields no rows.
     """
     bars, universe = _listed_bars(spark, data_dir)
     landed = read_table(spark, data_dir, "signal_log")
-    root = job_folder(spark, "signal-log")
-    storage.append_signals(publish.with_partition_day(landed), root)
-    log = storage.read_signal_log(spark, root)
+    root = store_root(spark, "signal-log")
+    storage.create_signal_log(spark, root)
+    log = landed.select("symbol", "ts").union(storage.read_signal_log(spark, root).select("symbol", "ts"))
     rows = publish.skip_existing(publish.publish_latest(bars, universe, RUN_AS_OF), log).checkpoint()
     storage.append_signals(publish.with_partition_day(rows), root)
     return rows
@@ -506,13 +519,12 @@ def sink_summary_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_signals_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the run's latest signals to a day-partitioned copy of the log and read it back."""
+    """Append the run's latest signals by day; returns the log with them.  The rows it had stay where they are."""
     log, price_files, universe = _tables(spark, data_dir, "signal_log", "price_files", "universe")
     root = job_folder(spark, "signal-log")
-    storage.append_signals(publish.with_partition_day(log), root)
     new_rows = publish.publish_latest(stored_bars(price_files), universe, RUN_AS_OF)
     storage.append_signals(publish.with_partition_day(new_rows), root)
-    return storage.read_signal_log(spark, root)
+    return publish.with_partition_day(log).unionByName(storage.read_signal_log(spark, root))
 
 
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,12 +539,12 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = responses.where(F.col("batch_id") == DAILY_BATCH_ID)
     report = incremental.update_report(price_files, run, universe, DAILY_BATCH_ID).checkpoint()
     applied = run.join(report.where(~F.col("failed")).select("symbol"), "symbol", "left_semi")
-    merged = incremental.upsert_bars(price_files, applied, universe).checkpoint()
-    touched = incremental.incoming_bars(applied, universe).select("symbol").distinct()
-    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), f"{store_root(spark, 'update')}/bars")
+    incoming = incremental.incoming_bars(applied, universe).checkpoint()
+    merged = incremental.merge_bars(price_files, incoming, universe).checkpoint()
+    touched = incoming.select("symbol").distinct()
+    storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), store_root(spark, "bars"))
     # Untouched symbols keep their stored lines, repeated times included; signals need one bar per time.
     untouched = stored_bars(price_files).join(touched, "symbol", "left_anti").select("symbol", "ts", *BAR_VALUES)
     current = untouched.unionByName(merged.join(touched, "symbol", "left_semi").select("symbol", "ts", *BAR_VALUES))
-    rows = publish.publish_latest(current, universe, RUN_AS_OF)
-    publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
+    _publish(spark, publish.publish_latest(current, universe, RUN_AS_OF), universe)
     return report

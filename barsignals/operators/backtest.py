@@ -87,9 +87,8 @@ def _grid_flags(
 ) -> DataFrame:
     """Full-window crossover direction for every (short, long) pair in one sort."""
     w = Window.partitionBy(*parts).orderBy("ts")
-    dec = F.col("c").try_cast(f"decimal({precision},{scale})")
     sizes = sorted({n for p in pairs for n in p})
-    staged = add_trailing_sums(df, dec, w, {str(n): n for n in sizes})
+    staged = add_trailing_sums(df, "c", w, {str(n): n for n in sizes}, precision, scale)
     cmps = []
     for s, lg in pairs:
         ok = (F.col(f"_n_{s}") == s) & (F.col(f"_n_{lg}") == lg)

@@ -38,18 +38,15 @@ FULL = "full"
 PARTIAL = "partial"
 
 
-def _decimal_close(c: Column, precision: int, scale: int) -> Column:
-    # try_cast: a close too large for the decimal type becomes null rather than failing.
-    return c.try_cast(f"decimal({precision},{scale})")
-
-
 def sign_of_difference(a: Column, b: Column) -> Column:
     """1, 0 or -1 as ``a`` is above, equal to or below ``b``; subtracting wide decimals would lose their last place."""
     return F.when(a > b, F.lit(1)).when(a < b, F.lit(-1)).when(a == b, F.lit(0))
 
 
-def add_trailing_sums(df: DataFrame, value: Column, w: Window, sizes: dict[str, int]) -> DataFrame:
-    """Add ``_sum_<name>`` and ``_n_<name>``: sum and count of non-null ``value`` over the last ``n`` rows.
+def add_trailing_sums(df: DataFrame, close: str, w: Window, sizes: dict[str, int], precision: int, scale: int) -> DataFrame:
+    """Add ``_sum_<name>`` and ``_n_<name>``: sum and count of non-null closes over the last ``n`` rows.
+
+    Closes are summed as ``decimal(precision, scale)``; one too large for it counts as null.
 
     A sliding row frame is re-aggregated row by row (its cost grows with the
     frame), so the sums are taken as a running total minus the running total ``n``
@@ -57,10 +54,15 @@ def add_trailing_sums(df: DataFrame, value: Column, w: Window, sizes: dict[str,
     first row the running total is zero.  All of them share ``w``'s sort.
     """
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.select("*", F.sum(value).over(running).alias("_run_sum"), F.count(value).over(running).alias("_run_n"))
+    value = F.col(close).try_cast(f"decimal({precision},{scale})")
+    # Spark rounds the last place away when the difference of two decimals could need more than 38 digits.
+    total = F.sum(value).over(running).cast(f"decimal(37,{scale})")
+    staged = df.select("*", total.alias("_run_sum"), F.count(value).over(running).alias("_run_n"))
     out = []
     for name, n in sizes.items():
-        out.append((F.col("_run_sum") - F.coalesce(F.lag("_run_sum", n).over(w), F.lit(0))).alias(f"_sum_{name}"))
+        trailing = F.col("_run_sum") - F.coalesce(F.lag("_run_sum", n).over(w), F.lit(0))
+        # Up to 9999 closes; times another window's size that still fits 38 digits.
+        out.append(trailing.cast(f"decimal({precision + 4},{scale})").alias(f"_sum_{name}"))
         out.append((F.col("_run_n") - F.coalesce(F.lag("_run_n", n).over(w), F.lit(0))).alias(f"_n_{name}"))
     return staged.select(*df.columns, *out)
 
@@ -78,8 +80,7 @@ def _signals(
     keep_comparison: bool = False,
 ) -> DataFrame:
     w = Window.partitionBy(*parts).orderBy(*order)
-    dec = _decimal_close(F.col(close), precision, scale)
-    staged = add_trailing_sums(df, dec, w, {"s": short, "l": long})
+    staged = add_trailing_sums(df, close, w, {"s": short, "l": long}, precision, scale)
     # Window sizes (and partial counts) fit decimal(4,0); the product stays exact
     # within Spark's 38-digit decimals for the default close type.
     def times(total: str, count: Column) -> Column:

@@ -75,8 +75,19 @@ def incoming_bars(candle_responses: DataFrame, universe: DataFrame | None = None
 _INCOMING_RANK = 1 << 62
 
 
+def _winners(incoming: DataFrame) -> DataFrame:
+    """The incoming bar that stays of each ``(symbol, ts)``, with the run and response it came from."""
+    placed = incoming.withColumn("_seq", F.col("pos").cast("long"))
+    return keep_last(placed, ["symbol", "ts"], ["batch_id", "response_id", "_seq"], list(BAR_VALUES))
+
+
 def upsert_bars(price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame) -> DataFrame:
-    """The stored bars of listed symbols after merging every decodable response.
+    """The stored bars of listed symbols after merging every decodable response."""
+    return merge_bars(price_files, incoming_bars(candle_responses, universe), universe)
+
+
+def merge_bars(price_files: DataFrame, incoming: DataFrame, universe: DataFrame) -> DataFrame:
+    """The stored bars of listed symbols after merging ``incoming`` ones (as from ``incoming_bars``).
 
     Incoming bars (few) are first reduced to one winner per ``(symbol, ts)``.  Then
     one aggregation over the stored lines does both cases with a single ``long``
@@ -87,8 +98,7 @@ def upsert_bars(price_files: DataFrame, candle_responses: DataFrame, universe: D
     """
     listed = listed_symbols(universe)
     lines = valid_stored_lines(price_files).join(listed, "symbol", "left_semi")
-    incoming = incoming_bars(candle_responses, universe).withColumn("_seq", F.col("pos").cast("long"))
-    winners = keep_last(incoming, ["symbol", "ts"], ["batch_id", "response_id", "_seq"], list(BAR_VALUES))
+    winners = _winners(incoming)
     touched = winners.select("symbol").distinct().withColumn("_touched", F.lit(True))
     stored_part = lines.join(touched, "symbol", "left").select(
         "symbol", "ts", *BAR_VALUES,
@@ -193,12 +203,12 @@ def update_report(
 
 
 def recompute_scope(price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per listed symbol, the earliest bar time whose bar the merge adds or changes, and how many."""
-    before = stored_bars(price_files).join(listed_symbols(universe), "symbol", "left_semi")
-    after = upsert_bars(price_files, candle_responses, universe)
-    touched = incoming_bars(candle_responses, universe).select("symbol").distinct()
-    after = after.join(touched, "symbol", "left_semi")
-    cmp = after.alias("a").join(before.alias("b"), ["symbol", "ts"], "left")
+    """Per listed symbol, the earliest bar time whose bar the merge adds or changes, and how many.
+
+    Only times with an incoming bar can change, so those alone are compared with the stored bars.
+    """
+    after = _winners(incoming_bars(candle_responses, universe))
+    cmp = after.alias("a").join(stored_bars(price_files).alias("b"), ["symbol", "ts"], "left")
     changed = F.col("b.ts").isNull()
     for v in BAR_VALUES:
         changed = changed | ~F.col(f"a.{v}").eqNullSafe(F.col(f"b.{v}"))
@@ -212,13 +222,7 @@ def recompute_scope(price_files: DataFrame, candle_responses: DataFrame, univers
 def bar_corrections(price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame) -> DataFrame:
     """Stored bars that an incoming bar overwrites with a different close."""
     stored = stored_bars(price_files).join(listed_symbols(universe), "symbol", "left_semi")
-    incoming = incoming_bars(candle_responses, universe)
-    winners = keep_last(
-        incoming.select("symbol", "ts", "c", "batch_id", "response_id", F.col("pos").cast("long").alias("_seq")),
-        ["symbol", "ts"],
-        ["batch_id", "response_id", "_seq"],
-        ["c"],
-    )
+    winners = _winners(incoming_bars(candle_responses, universe))
     pairs = winners.alias("n").join(stored.alias("s"), ["symbol", "ts"])
     return pairs.where(~F.col("n.c").eqNullSafe(F.col("s.c"))).select(
         "symbol",

@@ -59,11 +59,14 @@ def publish_latest(bars: DataFrame, universe: DataFrame, as_of: dt.datetime) ->
     return latest_signals(listed_bars, as_of)
 
 
-def publish_report(bars: DataFrame, universe: DataFrame) -> DataFrame:
-    """Per listed entry: ``ok`` when it has bars (and a row is published), else ``no_data``."""
-    has_bars = bars.select("symbol").distinct().withColumn("_has", F.lit(True))
-    entries = listed_symbols(universe).join(has_bars, "symbol", "left")
-    status = F.when(F.col("_has"), F.lit("ok")).otherwise(F.lit("no_data"))
+def publish_report(rows: DataFrame, universe: DataFrame, failure: str | None = None) -> DataFrame:
+    """Per listed entry: ``ok`` when it is among the appended ``rows``, else ``no_data``.
+
+    With ``failure``, the reason why the rows were not appended, they count as ``error: <reason>``.
+    """
+    has_row = rows.select("symbol").distinct().withColumn("_has", F.lit(True))
+    entries = listed_symbols(universe).join(has_row, "symbol", "left")
+    status = F.when(F.col("_has"), F.lit("ok" if failure is None else f"error: {failure}")).otherwise(F.lit("no_data"))
     return entries.select("symbol", status.alias("status"))
 
 

@@ -26,6 +26,10 @@ from barsignals.functions import parse_warehouse_time, symbol_from_path
 
 CSV_SCHEMA = "time string, o double, h double, l double, c double, v double"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SIGNAL_LOG_SCHEMA = (
+    "symbol string, ts timestamp, close double, sma_s double, sma_l double, buy_signal boolean, "
+    "sell_signal boolean, direction string, ingested_at timestamp, ts_date date"
+)
 
 
 def write_symbol_csv(bars: DataFrame, root: str) -> None:
@@ -94,11 +98,16 @@ def write_summaries(summary: DataFrame, root: str) -> None:
     )
 
 
+def create_signal_log(spark: SparkSession, root: str) -> None:
+    """Create the log's folder (an empty append) so that it can be read before its first row."""
+    spark.createDataFrame([], SIGNAL_LOG_SCHEMA).write.mode("append").partitionBy("ts_date").parquet(root)
+
+
 def append_signals(rows: DataFrame, root: str) -> None:
-    """Append signal rows (with ``ts_date``) to the log; existing partitions are untouched."""
-    rows.write.mode("append").partitionBy("ts_date").parquet(root)
+    """Append signal rows (with ``ts_date``) to the log, a file for each day; what it holds is untouched."""
+    rows.repartition("ts_date").write.mode("append").partitionBy("ts_date").parquet(root)
 
 
 def read_signal_log(spark: SparkSession, root: str) -> DataFrame:
     """The signal log as written by ``append_signals``."""
-    return spark.read.parquet(root)
+    return spark.read.schema(SIGNAL_LOG_SCHEMA).parquet(root)

@@ -52,7 +52,7 @@ def resolve_columns(df: DataFrame) -> dict[str, str]:
                 raise KeyError("download has no columns besides its keys")
             out[col] = others[0]
         else:
-            raise KeyError(f"expected column {wanted!r} not found in {df.columns}")
+            raise KeyError(f"the download has no {wanted!r} column")
     return out
 
 

@@ -18,9 +18,8 @@ files are added to (oldest file first).  Each micro-batch is handled in
 Progress is checkpointed by Spark in the given checkpoint folder; a restarted
 query resumes after the last committed micro-batch.  Row windows are not allowed
 on streaming DataFrames, so all windowed work happens on the static DataFrame of
-each micro-batch.  A response re-landed in a later micro-batch is recognised by
-its ``response_id`` and dropped in the stream (a ``fetched_at`` watermark bounds
-that state); the merge order would make a second copy a no-op anyway.
+each micro-batch.  A response re-landed in a later micro-batch changes nothing: the
+merge order makes a second copy a no-op.
 """
 
 from __future__ import annotations
@@ -36,7 +35,7 @@ from barsignals.plans.bars import valid_stored_lines
 from barsignals.plans.incremental import MERGE_ORDER
 from barsignals.plans.publish import latest_signals, skip_existing, with_partition_day
 from barsignals.session import checkpoint_root
-from barsignals.sources import payloads
+from barsignals.sources import payloads, storage
 from barsignals.sources.landed import listed_symbols
 
 RESPONSE_SCHEMA = (
@@ -135,25 +134,14 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, universe: DataFrame, sto
     return touched
 
 
-LOG_SCHEMA = (
-    "symbol string, ts timestamp, close double, sma_s double, sma_l double, buy_signal boolean, "
-    "sell_signal boolean, direction string, ingested_at timestamp, ts_date date"
-)
-
-
-def _ensure_log(spark: SparkSession, path: str) -> None:
-    """Create the signal log folder (an empty append) so that it can always be read."""
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").partitionBy("ts_date").parquet(path)
-
-
 def _publish(spark: SparkSession, symbols: DataFrame, folders: StreamFolders, as_of) -> None:
     bars = _current_bars(spark, folders.store).join(symbols, "symbol", "left_semi")
     stamp = F.coalesce(F.lit(as_of).cast("timestamp"), F.current_timestamp())
     rows = latest_signals(bars, None).withColumn("ingested_at", stamp)
-    log = spark.read.schema(LOG_SCHEMA).parquet(folders.signal_log)
+    log = storage.read_signal_log(spark, folders.signal_log)
     # Materialise before appending: the rows are defined against the log as it was.
     rows = with_partition_day(skip_existing(rows, log)).checkpoint()
-    rows.write.mode("append").partitionBy("ts_date").parquet(folders.signal_log)
+    storage.append_signals(rows, folders.signal_log)
 
 
 def run_stream(
@@ -173,7 +161,7 @@ def run_stream(
     """
     checkpoint_root(spark)
     if publish:
-        _ensure_log(spark, folders.signal_log)
+        storage.create_signal_log(spark, folders.signal_log)
     stream = read_landed(spark, folders.landing, files_per_trigger)
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -196,7 +184,7 @@ def run_stream(
 def publish_all(spark: SparkSession, universe: DataFrame, folders: StreamFolders, as_of=None) -> None:
     """Publish the latest signal of every listed symbol in the store (skipping logged ones)."""
     checkpoint_root(spark)
-    _ensure_log(spark, folders.signal_log)
+    storage.create_signal_log(spark, folders.signal_log)
     _publish(spark, listed_symbols(universe), folders, as_of)
 
 

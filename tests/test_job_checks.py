@@ -62,9 +62,26 @@ def test_rerun_leaves_the_same_store(spark, data_root, scratch_dir, job):
     spark.conf.set(STORE_ROOT_CONF, scratch_dir)
     try:
         getattr(jobs, job)(spark, d).count()
-        first = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/update/bars").collect()), key=repr)
+        first = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/bars").collect()), key=repr)
         getattr(jobs, job)(spark, d).count()
-        second = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/update/bars").collect()), key=repr)
+        second = sorted(map(tuple, storage.read_symbol_csv(spark, f"{scratch_dir}/bars").collect()), key=repr)
     finally:
         spark.conf.unset(STORE_ROOT_CONF)
     assert first and first == second
+
+
+def test_signals_are_published_once(spark, data_root, scratch_dir):
+    from barsignals.session import STORE_ROOT_CONF
+
+    spark.conf.set(STORE_ROOT_CONF, scratch_dir)
+    try:
+        first = jobs.publish_skip_existing_job(spark, f"{data_root}/odd").count()
+        assert first and not jobs.publish_skip_existing_job(spark, f"{data_root}/odd").count()
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
+
+
+def test_report_gives_the_reason_of_a_failed_append(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "_signal_table", lambda spark: "barsignals.no_such_table")
+    found = jobs.publish_report_job(spark, f"{data_root}/odd").collect()
+    assert found and all(r.status.startswith("error: ") for r in found)

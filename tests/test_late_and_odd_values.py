@@ -6,6 +6,8 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
+
 from barsignals.operators.backtest import trades
 from barsignals.operators.signals import FULL, PARTIAL, add_crossover
 from barsignals.sources import payloads
@@ -43,11 +45,21 @@ def test_trade_entered_at_zero_has_no_return(spark):
     assert [(r.entry_close, r.exit_close, r.ret) for r in found] == [(0.0, 5.0, None)]
 
 
-def test_averages_compare_to_the_last_decimal(spark):
-    closes = [1.0, 1.0, 1.0, 1.0000000001, 1.0000000002]
+@pytest.mark.parametrize(
+    "closes",
+    [
+        [1.0, 1.0, 1.0, 1.0000000001, 1.0000000002],
+        [2.0, 2.0, 2.0, 2.000000000000001, 2.000000000000002],
+        [1e12, 1e12, 1e12, 1000000000000.001, 1000000000000.002],
+        [1.2e-11, 1.2e-11, 1.2e-11, 1.3e-11, 1.4e-11],
+    ],
+)
+def test_averages_are_exact_for_large_and_small_closes(spark, closes):
     exact = [Decimal(str(c)) for c in closes]
     bars = spark.createDataFrame([("A", dt.datetime(2026, 1, k + 1), c) for k, c in enumerate(closes)], "symbol string, ts timestamp, c double")
     above = [k >= 2 and sum(exact[k - 1 : k + 1]) * 3 > sum(exact[k - 2 : k + 1]) * 2 for k in range(5)]
     for warmup in (FULL, PARTIAL):
         found = add_crossover(bars, 2, 3, warmup=warmup).orderBy("ts").collect()
         assert [bool(r.buy_signal) for r in found] == [now and not before for before, now in zip([False, *above], above)]
+        assert [r.sma_s for r in found[1:]] == pytest.approx([float(a + b) / 2 for a, b in zip(exact, exact[1:])], rel=1e-7)
+    assert any(above)
