@@ -11,7 +11,9 @@ files are added to (oldest file first).  Each micro-batch is handled in
 2. merge: the touched symbols' stored bars are merged with the new bars and those
    symbols' partitions are rewritten.  The store keeps each bar's merge order
    (origin, batch_id, response_id, position), so a late response from an older
-   run cannot override a newer bar, and replaying a micro-batch is harmless;
+   run cannot override a newer bar, and replaying a micro-batch is harmless.  Merged
+   bars are kept in ``<store>-rewrites`` for each micro-batch, so that a stop amid
+   the rewrite loses none; folders of finished micro-batches may be deleted;
 3. publish: touched symbols' latest signals are appended to the signal log unless
    the log already holds that symbol and bar time.
 
@@ -24,6 +26,7 @@ merge order makes a second copy a no-op.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +46,10 @@ RESPONSE_SCHEMA = (
     "from_epoch bigint, to_epoch bigint, payload string, error string"
 )
 STORE_COLUMNS = ["symbol", "ts", *BAR_VALUES, *MERGE_ORDER]
+STORE_SCHEMA = (
+    "ts timestamp, o double, h double, l double, c double, v double, _prio int, "
+    "batch_id bigint, response_id bigint, _seq bigint, symbol string"
+)
 
 
 @dataclass(frozen=True)
@@ -88,10 +95,7 @@ def seed_store(price_files: DataFrame, universe: DataFrame, store: str) -> None:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The bar store with its merge-order columns."""
-    return spark.read.schema(
-        "ts timestamp, o double, h double, l double, c double, v double, _prio int, "
-        "batch_id bigint, response_id bigint, _seq bigint, symbol string"
-    ).parquet(store).select(*STORE_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 
 def store_bars(spark: SparkSession, store: str) -> DataFrame:
@@ -104,8 +108,13 @@ def _current_bars(spark: SparkSession, store: str) -> DataFrame:
     return keep_last(read_store(spark, store), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES)).select("symbol", "ts", *BAR_VALUES)
 
 
-def _merge_batch(spark: SparkSession, batch: DataFrame, universe: DataFrame, store: str) -> DataFrame | None:
-    """Merge a micro-batch into the store; return the touched symbols (or None)."""
+def _merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, universe: DataFrame, store: str) -> DataFrame | None:
+    """Merge a micro-batch into the store; return the touched symbols (or None).
+
+    The merged bars are first written beside the store.  A stop while the store is
+    rewritten can leave a symbol without bars there; when the micro-batch is
+    replayed, what earlier attempts wrote is merged in again.
+    """
     incoming = (
         payloads.decode(batch.dropDuplicates(["response_id"]))
         .where(F.col("c").isNotNull() & F.col("ts").isNotNull())
@@ -120,12 +129,16 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, universe: DataFrame, sto
     touched = incoming.select("symbol").distinct()
     if touched.isEmpty():
         return None
-    current = read_store(spark, store).join(touched, "symbol", "left_semi")
+    rewrites = f"{store}-rewrites/epoch-{epoch}"
+    spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").parquet(f"{rewrites}/start")
+    earlier = spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(rewrites)
+    current = read_store(spark, store).unionByName(earlier).join(touched, "symbol", "left_semi")
     merged = keep_last(current.unionByName(incoming), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES))
-    # Cut the lineage to the partitions about to be replaced.
-    merged = merged.select(*STORE_COLUMNS).checkpoint()
+    attempt = f"{rewrites}/{uuid.uuid4().hex}"
+    merged.select(*STORE_COLUMNS).write.parquet(attempt)
     (
-        merged.repartition("symbol")
+        spark.read.schema(STORE_SCHEMA).parquet(attempt)
+        .repartition("symbol")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("symbol")
@@ -168,7 +181,7 @@ def run_stream(
         if decode:
             _decode_batch(batch, epoch, folders)
         if merge:
-            touched = _merge_batch(spark, batch, universe, folders.store)
+            touched = _merge_batch(spark, batch, epoch, universe, folders.store)
             if publish and touched is not None:
                 _publish(spark, touched, folders, as_of)
 

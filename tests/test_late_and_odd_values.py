@@ -11,7 +11,7 @@ import pytest
 from barsignals.operators.backtest import trades
 from barsignals.operators.signals import FULL, PARTIAL, add_crossover
 from barsignals.sources import payloads
-from barsignals.streaming.landed_stream import RESPONSE_SCHEMA, StreamFolders, decoded_rows, run_stream
+from barsignals.streaming.landed_stream import RESPONSE_SCHEMA, StreamFolders, _merge_batch, decoded_rows, run_stream, seed_store, store_bars
 
 DAY = 86_400
 
@@ -32,6 +32,23 @@ def test_stream_keeps_responses_that_land_weeks_late(spark, scratch_dir):
     assert sorted(r.response_id for r in decoded_rows(spark, folders).collect()) == [0, 1, 2, 3]
 
 
+def test_replay_recovers_bars_that_a_stopped_rewrite_removed(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    universe = spark.createDataFrame([("ABC", 0)], "symbol string, list_pos long")
+    lines = spark.createDataFrame(
+        [("store://bars/data/raw/ABC.csv", k, f"2026-01-0{k}", 1.0, 1.0, 1.0, float(k), 1.0) for k in (1, 2, 3)],
+        "file_name string, line_no long, time string, o double, h double, l double, c double, v double",
+    )
+    seed_store(lines, universe, store)
+    batch = spark.createDataFrame([response(1, dt.datetime(2026, 4, 1), 90 * DAY)], RESPONSE_SCHEMA)
+    _merge_batch(spark, batch, 7, universe, store)
+    merged = sorted(map(tuple, store_bars(spark, store).collect()))
+    # The store as a stop between removing the old bars and adding the new ones leaves it.
+    seed_store(lines.limit(0), universe, store)
+    _merge_batch(spark, batch, 7, universe, store)
+    assert len(merged) == 4 and sorted(map(tuple, store_bars(spark, store).collect())) == merged
+
+
 def test_a_time_beyond_all_dates_fails_its_own_response_only(spark):
     now = dt.datetime(2026, 4, 1)
     rows = spark.createDataFrame([response(1, now, DAY), response(2, now, 1_775_000_000_000_000)], RESPONSE_SCHEMA)
