@@ -175,6 +175,22 @@ def decode_ids(encoded: DataFrame, vocabulary: BytePairVocabulary, key: str = "d
     return decoded.select(F.col("key.k").alias(key), F.col("key.i").alias("ids"), F.col("value").alias("text"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: BytePairVocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each row's key, the packed ``ids`` of its text, and ``text``, what these ids decode to.
+
+    Equals ``decode_ids`` of ``encode_texts``, with one Python process for each task instead of two.
+    """
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("value"))
+
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for encoded in _applied(batches, vocabulary.encode, pa.binary()):
+            for decoded in _applied([encoded], vocabulary.decode, pa.string()):
+                yield pa.RecordBatch.from_arrays([*encoded.columns, decoded["value"]], names=["key", "ids", "text"])
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(both, f"key {kind}, ids binary, text string").withColumnRenamed("key", key)
+
+
 def token_count(ids: str = "ids"):
     """Number of tokens in a column of packed ids."""
     return (F.octet_length(ids) / 4).cast("long")

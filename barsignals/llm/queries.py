@@ -43,8 +43,7 @@ def _sha256(value: Column) -> Column:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; count and fingerprint its tokens and the decoded text."""
-    own = vocabulary()
-    decoded = bpe.decode_ids(bpe.encode_texts(read(spark, data_dir, "documents"), own), own)
+    decoded = bpe.encode_and_decode(read(spark, data_dir, "documents"), vocabulary())
     return decoded.select(
         "doc_id", bpe.token_count().alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"), _sha256(F.col("text").cast("binary")).alias("decoded_sha256")
     )
