@@ -9,14 +9,16 @@ session's checkpoint root and return what the written data reads back as.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.config import BAR_VALUES, utc
+from barsignals.config import BAR_VALUES, SIGNAL_LOG_COLUMNS, utc
 from barsignals.functions import OFFSET_APPLY, OFFSET_DISCARD, parse_warehouse_time
-from barsignals.plans import analytics, backfill, catalog, incremental, publish, quality
+from barsignals.plans import analytics, backfill, catalog, history, incremental, log_repair, portfolio, publish, quality
 from barsignals.operators.series import SplitPolicy
 from barsignals.plans.bars import bar_split, stored_bars, valid_stored_lines
 from barsignals.session import job_folder, store_root, use_utc
@@ -36,6 +38,8 @@ SIGNAL_TABLE = f"{SIGNAL_NAMESPACE}.maco_signals"
 # Period the signal log was published for.
 PUBLISH_START = utc(2026, 1, 1)
 PUBLISH_END = utc(2026, 4, 1)
+# Time of day of the scheduled publish run.
+PUBLISH_TIME = dt.timedelta(hours=22)
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +128,23 @@ def window_grid_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.window_grid_backtest(bars, split=split)
 
 
+def walk_forward_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and year, the window pair that traded best the year before, and how it did."""
+    bars, split = _bars_and_split(spark, data_dir)
+    return portfolio.walk_forward_windows(bars, split=split)
+
+
+def signal_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily growth and equity of the crossover signal over all stored symbols, equally weighted."""
+    bars, split = _bars_and_split(spark, data_dir)
+    return portfolio.signal_portfolio(bars, split)
+
+
+def rollup_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars as daily, weekly and monthly bars."""
+    return history.rollup_bars(_bars(spark, data_dir))
+
+
 def missed_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossovers of the publish period that the signal log never recorded."""
     bars, split = _bars_and_split(spark, data_dir)
@@ -378,6 +399,12 @@ def bar_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.bar_corrections(price_files, responses, universe)
 
 
+def bar_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that listed symbols' bars have had across update runs."""
+    price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
+    return history.bar_versions(price_files, responses, universe)
+
+
 def stale_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed symbols without a bar in the seven days before the run."""
     price_files, universe = _tables(spark, data_dir, "price_files", "universe")
@@ -472,15 +499,44 @@ def publish_skip_existing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     they are in the log.  A rerun with the same store folder yields no rows.
     """
     bars, universe = _listed_bars(spark, data_dir)
-    landed = read_table(spark, data_dir, "signal_log")
+    log, root = _log_so_far(spark, data_dir)
+    return _append_to_log(publish.skip_existing(publish.publish_latest(bars, universe, RUN_AS_OF), log), root)
+
+
+def _log_so_far(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The landed signal log with what jobs have appended, and the folder that they append to."""
     root = store_root(spark, "signal-log")
     storage.create_signal_log(spark, root)
-    log = landed.select("symbol", "ts").union(storage.read_signal_log(spark, root).select("symbol", "ts"))
-    rows = publish.skip_existing(publish.publish_latest(bars, universe, RUN_AS_OF), log).checkpoint()
+    appended = storage.read_signal_log(spark, root).select(*SIGNAL_LOG_COLUMNS)
+    return read_table(spark, data_dir, "signal_log").select(*SIGNAL_LOG_COLUMNS).union(appended), root
+
+
+def _append_to_log(rows: DataFrame, root: str) -> DataFrame:
+    """Append signal rows to the log; returns them, materialised, as they may be defined by what the log lacks."""
+    rows = rows.checkpoint()
     storage.append_signals(publish.with_partition_day(rows), root)
     return rows
 
 
+def publish_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the publish period on which nothing was logged for a listed symbol."""
+    universe, log = _tables(spark, data_dir, "universe", "signal_log")
+    return log_repair.publish_gaps(universe, log, PUBLISH_START, PUBLISH_END)
+
+
+def refill_signal_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append what the skipped runs of the publish period would have published; returns the appended rows.
+
+    A rerun with the same store folder yields no rows.
+    """
+    price_files, universe = _tables(spark, data_dir, "price_files", "universe")
+    log, root = _log_so_far(spark, data_dir)
+    missing = log_repair.skipped_signals(
+        stored_bars(price_files), universe, log, PUBLISH_START, PUBLISH_END, PUBLISH_TIME, bar_split(price_files)
+    )
+    return _append_to_log(missing, root)
+
+
 def signal_log_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal log collapsed to its most recent row per symbol and bar time."""
     (log,) = _tables(spark, data_dir, "signal_log")

@@ -141,15 +141,20 @@ def grid_signal_events(
     )
 
 
-def grid_results(bars: DataFrame, pairs: Sequence[tuple[int, int]], split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
-    """Per symbol and window pair: closed ``trades`` and ``growth`` (product of exit/entry)."""
+def grid_trades(bars: DataFrame, pairs: Sequence[tuple[int, int]], split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
+    """The closed trades of every window pair: ``symbol, short_win, long_win`` and the columns of ``trades``."""
     hot = hot_series_widths(bars, "symbol", "ts", split) if split is not None else []
     fixed = split if split is None else SplitPolicy(split.hot_rows, split.max_hot, split.chunk_rows, tuple(hot))
     events = grid_signal_events(bars, pairs, fixed)
-    keys = ["symbol", "short_win", "long_win"]
     # A hot symbol is hot for every window pair; the list stays bounded (hot x pairs).
     grid_hot = [((sym, s, lg), width) for sym, width in hot for s, lg in pairs]
-    closed = trades(events, keys, grid_hot).where(F.col("exit_ts").isNotNull())
+    return trades(events, ["symbol", "short_win", "long_win"], grid_hot).where(F.col("exit_ts").isNotNull())
+
+
+def grid_results(bars: DataFrame, pairs: Sequence[tuple[int, int]], split: SplitPolicy | None = SplitPolicy()) -> DataFrame:
+    """Per symbol and window pair: closed ``trades`` and ``growth`` (product of exit/entry)."""
+    keys = ["symbol", "short_win", "long_win"]
+    closed = grid_trades(bars, pairs, split)
     per_pair = closed.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"),
         F.product(F.try_divide("exit_close", "entry_close")).alias("growth"),
