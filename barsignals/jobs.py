@@ -35,6 +35,8 @@ DAILY_BATCH_ID = 2026040101
 # Catalog namespace and table of the published signal log.
 SIGNAL_NAMESPACE = "barsignals"
 SIGNAL_TABLE = f"{SIGNAL_NAMESPACE}.maco_signals"
+# Catalog namespace of the views over the bar store.
+STORE_NAMESPACE = "barsignals_store"
 # Period the signal log was published for.
 PUBLISH_START = utc(2026, 1, 1)
 PUBLISH_END = utc(2026, 4, 1)
@@ -604,3 +606,38 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     current = untouched.unionByName(merged.join(touched, "symbol", "left_semi").select("symbol", "ts", *BAR_VALUES))
     _publish(spark, publish.publish_latest(current, universe, RUN_AS_OF), universe)
     return report
+
+
+def seed_update_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cycle over one bar store; per listed symbol, what each step did.
+
+    The store starts with the stored files.  Two trailing years of vendor history replace
+    the bars of symbols that have any, the landed responses are merged into what is then
+    stored, the latest signals are appended to the signal table, and the store is
+    registered in the catalog.  Each step reads the files that the one before wrote.
+    """
+    history_rows, price_files, responses, universe = _tables(
+        spark, data_dir, "vendor_history", "price_files", "candle_responses", "universe"
+    )
+    store = store_root(spark, "bars")
+    storage.write_symbol_csv(stored_bars(price_files), store)
+    downloads = vendor.flatten_headers(history_rows)
+    seeded = backfill.in_period(backfill.backfill_bars(downloads, universe), RUN_AS_OF).checkpoint()
+    storage.write_symbol_csv(seeded, store)
+    incoming = incremental.incoming_bars(responses, universe)
+    # Materialised, as it replaces the files that it is read from.
+    storage.write_symbol_csv(incremental.updated_bars(storage.read_symbol_csv(spark, store), incoming).checkpoint(), store)
+    current = storage.read_symbol_csv(spark, store)
+    rows, report = _publish(spark, publish.publish_latest(current, universe, RUN_AS_OF), universe)
+    catalog.register_bar_store(spark, STORE_NAMESPACE, store)
+    backfilled = seeded.groupBy("symbol").agg(F.count(F.lit(1)).alias("backfilled"))
+    bars = current.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
+    return (
+        report.join(backfilled, "symbol", "left")
+        .join(bars, "symbol", "left")
+        .join(rows, "symbol", "left")
+        .select(
+            "symbol", "backfilled", F.coalesce("bars", F.lit(0)).cast("long").alias("bars"),
+            "ts", "close", "sma_s", "sma_l", "direction", "status",
+        )
+    )

@@ -9,6 +9,8 @@ failed; the others are unaffected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def backfill_bars(vendor_history: DataFrame, universe: DataFrame | None = None)
     return first.select("symbol", "ts", *BAR_VALUES)
 
 
+def in_period(
+    bars: DataFrame, as_of: dt.datetime, years: int = 2, start: dt.datetime | None = None, end: dt.datetime | None = None
+) -> DataFrame:
+    """Bars of the trailing ``years`` before ``as_of``, or of ``[start, end)`` when either of these is given."""
+    if start is None and end is None:
+        return bars.where(F.col("ts") >= F.lit(as_of) - F.make_ym_interval(F.lit(years)))
+    if start is not None:
+        bars = bars.where(F.col("ts") >= F.lit(start))
+    return bars if end is None else bars.where(F.col("ts") < F.lit(end))
+
+
 def backfill_report(
     vendor_history: DataFrame, universe: DataFrame, strict: bool = False, bars: DataFrame | None = None
 ) -> DataFrame:

@@ -112,6 +112,13 @@ def merge_bars(price_files: DataFrame, incoming: DataFrame, universe: DataFrame)
     return merged.select("symbol", "ts", *BAR_VALUES)
 
 
+def updated_bars(bars: DataFrame, incoming: DataFrame) -> DataFrame:
+    """All bars of the symbols that ``incoming`` touches, after merging it into ``bars`` (one for each time)."""
+    winners = _winners(incoming).select("symbol", "ts", *BAR_VALUES, F.lit(1).alias("_ord"))
+    stored = bars.join(winners.select("symbol").distinct(), "symbol", "left_semi").withColumn("_ord", F.lit(0))
+    return keep_last(stored.unionByName(winners), ["symbol", "ts"], ["_ord"], list(BAR_VALUES)).select("symbol", "ts", *BAR_VALUES)
+
+
 def update_report(
     price_files: DataFrame, candle_responses: DataFrame, universe: DataFrame, batch_id: int | None = None
 ) -> DataFrame:
