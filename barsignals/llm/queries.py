@@ -12,13 +12,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm import bpe, credentials, decontaminate, exact_copies, jaccard_join, language, line_templates, quality, sharding
+from barsignals.llm import bpe, credentials, decontaminate, exact_copies, importance, jaccard_join, language, line_templates, quality, sharding
 from barsignals.llm.storage import written
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 SHARDS = 40
 # A text is called good from this score on.
 GOOD_SCORE = 0.3
+# Documents drawn towards the benchmark: a quarter of those with enough words.
+DRAWN_PERCENT = 25
+DRAWN_MIN_WORDS = 20
+DRAW_SEED = 7
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -105,3 +109,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.shuffle_into_shards(written(rows, "document-sizes"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank in a draw that favours such documents."""
+    docs, target = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    drawn = importance.resample(docs, target, DRAWN_PERCENT, DRAWN_MIN_WORDS, DRAW_SEED)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
