@@ -20,13 +20,13 @@ that share an id are never each other's neighbours; a query that has several row
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.storage import written
@@ -40,7 +40,6 @@ PAGE = 256
 # Part of the longest vector's length by which distances may be off.
 MARGIN = 1e-6
 
-PLACED = "id long, is_query boolean, region int, apart double, vector binary"
 HITS = "query_id long, id long, score long"
 
 
@@ -170,11 +169,11 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(table: DataFrame, is_query: str, k: int = 5, scale: float = 256, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``query_id``, ``rank``, ``key`` and ``score`` of the ``k`` best vectors for each row for which ``is_query`` holds.
+def nearest(table: DataFrame, is_query: Callable[[Column], Column], k: int = 5, scale: float = 256, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """``query_id``, ``rank``, ``key`` and ``score`` of the ``k`` best vectors for each query.
 
-    Components are multiplied by ``scale`` and rounded down.  ``is_query`` is an SQL condition on ``id``, the
-    row's key.  Ties go to the smaller key.  A query with fewer than ``k`` others gets them all.
+    Components are multiplied by ``scale`` and rounded down.  ``is_query`` gets the key and says
+    whether its row is a query.  Ties go to the smaller key.  A query with fewer than ``k`` others gets them all.
     """
     rows = written(whole_vectors(table, scale, key, vector), "whole-vectors")
     count, width, longest = rows.agg(F.count("*"), F.max("width"), F.max("length")).first()
@@ -197,7 +196,7 @@ def nearest(table: DataFrame, is_query: str, k: int = 5, scale: float = 256, key
     for row in regions.collect():
         radius[row.region] = row.radius
 
-    queries = stored.where(F.expr(is_query))
+    queries = stored.where(is_query(F.col("id")))
     lookups = max(1, -(-queries.count() // BLOCK))
     at_home = written(_met(stored, queries.withColumn("apart", F.lit(float("inf"))), regions, lookups, space, k), "first-hits")
     # How far a query must still look: to its k-th best hit at home, or anywhere if there are fewer.

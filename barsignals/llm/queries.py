@@ -1,7 +1,7 @@
 """Jobs over a folder of tables: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``labels``
-(doc_id, quality) as Parquet.  The jobs cover all rows and whole texts.
+(doc_id, quality) and ``embeddings`` (vec_id, embedding) as Parquet.  The jobs cover all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.llm import bpe, credentials, decontaminate, exact_copies, importance, jaccard_join, language, line_templates, quality, sharding
+from barsignals.llm import bpe, credentials, decontaminate, exact_copies, importance, jaccard_join, language, line_templates, metric_search, quality, sharding
 from barsignals.llm.storage import written
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -116,3 +116,8 @@ def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, target = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     drawn = importance.resample(docs, target, DRAWN_PERCENT, DRAWN_MIN_WORDS, DRAW_SEED)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one."""
+    return metric_search.nearest(read(spark, data_dir, "embeddings"), lambda key: key % 50 == 0)
