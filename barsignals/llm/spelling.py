@@ -6,7 +6,8 @@ group and one fewer in another.  So a depth-first search from the root may leave
 once upwards and once downwards; the words of the leaves that it reaches are compared letter by letter.
 
 The trie's first ``BRANCH_LEVELS`` levels deal the words to tasks: each word is stored in one branch and
-looked up in the few branches that its budget reaches.  The rest of a branch is searched inside a task, for
+looked up in the few branches that its budget reaches.  Of two branches within reach of each other, the words of
+one are looked up in the other, and what is found counts for both sides.  The rest of a branch is searched inside a task, for
 many words at once.  A branch or a set of look-ups that is too large for one task is cut into blocks, and
 every block of one meets every block of the other.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +33,15 @@ MOST = 7
 # Words, and look-ups, of a branch that meet in one task.
 BLOCK = 1 << 17
 # Words of a node that are compared rather than sorted further.
-LEAF = 16
-# Letters that are compared side by side; longer words are compared one pair at a time.
-WIDTH = 48
+LEAF = 48
+# Letters that are compared side by side; words of as many or more are compared one pair at a time.
+WIDTH = 32
+# Letters at either end of which one edit leaves one end as it was, in words of more than twice as many.
+END = 3
 # Pairs that are compared at a time.
 PAIRS = 1 << 19
 
-_GROUP_OF = np.full(256, len(LETTER_GROUPS))
+_GROUP_OF = np.full(256, len(LETTER_GROUPS), np.uint8)
 for _level, _letters in enumerate(LETTER_GROUPS):
     _GROUP_OF[list(_letters.encode())] = _level
 
@@ -61,20 +65,23 @@ def _branch_counts() -> list[Column]:
     return [F.least(F.length("word") - F.length(F.translate("word", letters, "")), F.lit(MOST)) for letters in LETTER_GROUPS[:BRANCH_LEVELS]]
 
 
+def _own_branch() -> Column:
+    return sum((F.col(f"c{k}") * (MOST + 1) ** k for k in range(BRANCH_LEVELS)), F.lit(0))
+
+
 def _reached_branches() -> Column:
-    """The branches within reach of a word with counts ``c0``, ``c1`` ..., and what is left of the budget in each."""
-    own = sum((F.col(f"c{k}") * (MOST + 1) ** k for k in range(BRANCH_LEVELS)), F.lit(0))
-    reached = []
-    for more in (None, *range(BRANCH_LEVELS)):
-        for fewer in (None, *range(BRANCH_LEVELS)):
-            if more is not None and more == fewer:
-                continue
-            branch, exists = own, F.lit(True)
+    """The branches in which a word with counts ``c0``, ``c1`` ... is looked up, and what is left of the budget in each.
+
+    These are its own branch, those with one letter fewer in a group, and those with one more in an earlier
+    group too.  The words of all other branches within reach are looked up from there.
+    """
+    reached = [F.struct(_own_branch().alias("branch"), F.lit(True).alias("more"), F.lit(True).alias("fewer"))]
+    for fewer in range(BRANCH_LEVELS):
+        for more in (None, *range(fewer)):
+            branch, exists = _own_branch() - (MOST + 1) ** fewer, F.col(f"c{fewer}") > 0
             if more is not None:
                 branch, exists = branch + (MOST + 1) ** more, exists & (F.col(f"c{more}") < MOST)
-            if fewer is not None:
-                branch, exists = branch - (MOST + 1) ** fewer, exists & (F.col(f"c{fewer}") > 0)
-            budget = F.struct(branch.alias("branch"), F.lit(more is None).alias("more"), F.lit(fewer is None).alias("fewer"))
+            budget = F.struct(branch.alias("branch"), F.lit(more is None).alias("more"), F.lit(False).alias("fewer"))
             reached.append(F.when(exists, budget))
     return F.array_compact(F.array(*reached))
 
@@ -86,8 +93,14 @@ class _Words:
         self.text = [w.encode("latin-1") for w in words]
         self.length = np.fromiter(map(len, self.text), np.int64, len(words))
         self.letters = np.array([w[:WIDTH] for w in self.text], f"S{WIDTH}").view(np.uint8).reshape(-1, WIDTH)
-        groups = np.where(self.letters > 0, _GROUP_OF[self.letters], -1)
-        self.counts = np.stack([(groups == g).sum(1) for g in range(len(LETTER_GROUPS) + 1)], 1).astype(np.int16)
+        # Short words may be near any.
+        self.short = self.length <= 2 * END
+        self.start, self.end = (
+            np.array([int.from_bytes(end) for end in ends], np.uint32) for ends in ((w[:END] for w in self.text), (w[-END:] for w in self.text))
+        )
+        groups = _GROUP_OF[self.letters]
+        self.counts = np.stack([(groups == g).sum(1, dtype=np.int16) for g in range(len(LETTER_GROUPS) + 1)], 1)
+        self.counts[:, -1] -= np.maximum(WIDTH - self.length, 0).astype(np.int16)
         for k in np.flatnonzero(self.length > WIDTH):
             counts = np.bincount(_GROUP_OF[np.frombuffer(self.text[k], np.uint8)], minlength=len(LETTER_GROUPS) + 1)
             self.counts[k] = np.minimum(counts, np.iinfo(np.int16).max)
@@ -106,13 +119,36 @@ def one_edit_apart(a: bytes, b: bytes) -> bool:
     return a[low + (len(a) == len(b)) :] == b[low + 1 :]
 
 
+class _Side:
+    """Words of one side of a search, the preferred ones first, with how many words near each were found, and the first of them."""
+
+    def __init__(self, table: pa.Table, others: int):
+        self.table = table.sort_by([("n", "descending"), ("word", "ascending")])
+        self.words = _Words(self.table["word"].to_pylist())
+        self.near, self.first = np.zeros(len(table), np.int64), np.full(len(table), others)
+
+    def add(self, own: np.ndarray, other: np.ndarray) -> None:
+        self.near += np.bincount(own, minlength=len(self.near))
+        np.minimum.at(self.first, own, other)
+
+    def found(self, others: pa.Table) -> pa.Table:
+        """The words with others near them: how many, and the first one with its number ``n``, negative."""
+        rows = np.flatnonzero(self.near)
+        first = others.take(pa.array(self.first[rows]))
+        return pa.table({"word": self.table["word"].take(pa.array(rows)), "near": self.near[rows], "rank": pc.negate(first["n"]), "form": first["word"]})
+
+
 class _Search:
-    """How many stored words are near each sought one, and the first such word.  Stored words come in order of preference."""
+    """Looks up the words ``sought`` among those ``stored``."""
 
-    def __init__(self, stored: _Words, sought: _Words):
-        self.stored, self.sought = stored, sought
-        self.near = np.zeros(len(sought.text), np.int64)
-        self.first = np.full(len(sought.text), len(stored.text))
+    def __init__(self, stored: pa.Table, sought: pa.Table):
+        self.left, self.right = _Side(sought, len(stored)), _Side(stored, len(sought))
+        self.sought, self.stored = self.left.words, self.right.words
+        more, fewer = (self.left.table[c].to_numpy() for c in ("more", "fewer"))
+        # In their own branch, both words of a pair are looked up.
+        self.at_home = more & fewer
+        if len(stored) and len(sought):
+            self.descend(BRANCH_LEVELS, np.arange(len(stored)), np.arange(len(sought)), more, fewer)
 
     def descend(self, level: int, stored: np.ndarray, sought: np.ndarray, more: np.ndarray, fewer: np.ndarray) -> None:
         """Search the node of the words ``stored``, whose counts before ``level`` are within the budget of those ``sought``."""
@@ -126,14 +162,17 @@ class _Search:
                 self.descend(level + 1, stored[here == count], sought[enters], (more & ~above)[enters], (fewer & ~below)[enters])
 
     def compare(self, stored: np.ndarray, sought: np.ndarray) -> None:
-        for start in range(0, len(sought), max(1, PAIRS // len(stored))):
-            part = sought[start : start + max(1, PAIRS // len(stored))]
-            a, b = np.repeat(part, len(stored)), np.tile(stored, len(part))
-            close = np.abs(self.sought.counts[a] - self.stored.counts[b]).sum(1) <= 2
-            a, b = a[close], b[close]
+        x, y = self.sought, self.stored
+        for begin in range(0, len(sought), max(1, PAIRS // len(stored))):
+            part = sought[begin : begin + max(1, PAIRS // len(stored)), None]
+            likely = (x.start[part] == y.start[stored]) | (x.end[part] == y.end[stored]) | x.short[part] | y.short[stored]
+            row, column = np.nonzero(likely)
+            a, b = part[row, 0], stored[column]
             near = self.one_edit(a, b)
-            self.near += np.bincount(a[near], minlength=len(self.near))
-            np.minimum.at(self.first, a[near], b[near])
+            a, b = a[near], b[near]
+            self.left.add(a, b)
+            away = ~self.at_home[a]
+            self.right.add(b[away], a[away])
 
     def one_edit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         n_a, n_b = self.sought.length[a], self.stored.length[b]
@@ -153,20 +192,10 @@ class _Search:
 
 
 def _near_in_branch(table: pa.Table) -> pa.Table:
-    """For each sought word of one block of a branch: stored words near it, and the most frequent of them."""
+    """For each word of one block of a branch: how many words of the other side are near it, and the most frequent of them."""
     table = table.combine_chunks()
-    is_sought = table["sought"].to_numpy()
-    stored = table.filter(pa.array(~is_sought)).sort_by([("n", "descending"), ("word", "ascending")])
-    sought = table.filter(pa.array(is_sought))
-    n, words = stored["n"].to_numpy(), stored["word"].to_pylist()
-    search = _Search(_Words(words), _Words(sought["word"].to_pylist()))
-    if len(stored) and len(sought):
-        search.descend(BRANCH_LEVELS, np.arange(len(stored)), np.arange(len(sought)), sought["more"].to_numpy(), sought["fewer"].to_numpy())
-    found = np.flatnonzero(search.near)
-    first = search.first[found]
-    return pa.table(
-        {"word": sought["word"].take(pa.array(found)), "near": search.near[found], "rank": -n[first], "form": pa.array([words[k] for k in first], pa.string())}
-    )
+    search = _Search(table.filter(pc.invert(table["sought"])), table.filter(table["sought"]))
+    return pa.concat_tables([search.left.found(search.right.table), search.right.found(search.left.table)])
 
 
 def _blocks(size: str) -> Column:
@@ -180,8 +209,7 @@ def near_words(words: DataFrame) -> DataFrame:
     equally frequent ones the first in code-point order.
     """
     counted = words.select("word", "n", *[c.alias(f"c{k}") for k, c in enumerate(_branch_counts())])
-    own = sum((F.col(f"c{k}") * (MOST + 1) ** k for k in range(BRANCH_LEVELS)), F.lit(0))
-    stored = counted.select(own.alias("branch"), "word", "n", F.lit(True).alias("more"), F.lit(True).alias("fewer"), F.lit(False).alias("sought"))
+    stored = counted.select(_own_branch().alias("branch"), "word", "n", F.lit(True).alias("more"), F.lit(True).alias("fewer"), F.lit(False).alias("sought"))
     sought = counted.select("word", "n", F.inline(_reached_branches())).select("branch", "word", "n", "more", "fewer", F.lit(True).alias("sought"))
     # There are at most (MOST + 1) ** BRANCH_LEVELS branches.
     sizes = stored.groupBy("branch").agg(F.count("*").alias("stored")).join(sought.groupBy("branch").agg(F.count("*").alias("lookups")), "branch")
