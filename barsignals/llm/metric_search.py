@@ -207,7 +207,7 @@ def nearest(table: DataFrame, is_query: Callable[[Column], Column], k: int = 5,
         for batch in batches:
             own = space.matrix(batch.column(1))
             lengths = np.sqrt(np.square(own.astype(np.float64)).sum(1))
-            kth = pc.cast(batch.column(3), pa.float64()).to_numpy(zero_copy_only=False)
+            kth = pc.cast(batch.column(3), pa.float64(), safe=False).to_numpy(zero_copy_only=False)
             reach = np.where(np.isnan(kth), np.inf, space.distances(np.nan_to_num(kth), lengths))
             least = space.distances(own.astype(np.float64) @ heads.astype(np.float64).T, lengths[:, None]) - radius
             visits = least <= reach[:, None] + MARGIN * space.longest
