@@ -588,7 +588,7 @@ def sink_signals_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled run: merge the run's responses, rewrite touched symbols, publish, report.
 
-    A symbol whose run failed is left as stored.  The report and the merged bars
+    A response that fails is reported; the others of its symbol are merged all the same.  The report and the merged bars
     are each computed once (materialised), then the touched symbols' files are
     replaced in the bar store and the latest signals are appended through the
     signal table.  Rerunning gives the same stored bars.
@@ -596,8 +596,7 @@ def daily_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     price_files, responses, universe = _tables(spark, data_dir, "price_files", "candle_responses", "universe")
     run = responses.where(F.col("batch_id") == DAILY_BATCH_ID)
     report = incremental.update_report(price_files, run, universe, DAILY_BATCH_ID).checkpoint()
-    applied = run.join(report.where(~F.col("failed")).select("symbol"), "symbol", "left_semi")
-    incoming = incremental.incoming_bars(applied, universe).checkpoint()
+    incoming = incremental.incoming_bars(run, universe).checkpoint()
     merged = incremental.merge_bars(price_files, incoming, universe).checkpoint()
     touched = incoming.select("symbol").distinct()
     storage.write_symbol_csv(merged.join(touched, "symbol", "left_semi"), store_root(spark, "bars"))

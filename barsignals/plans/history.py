@@ -24,10 +24,13 @@ def bar_versions(price_files: DataFrame, candle_responses: DataFrame, universe:
     are those with ``from_batch`` null or at most ``r`` and ``to_batch`` null or above ``r``.
     """
     stored = stored_bars(price_files).join(listed_symbols(universe), "symbol", "left_semi")
-    delivered = keep_last(
-        incoming_bars(candle_responses, universe), ["symbol", "ts", "batch_id"], ["response_id", "pos"], list(BAR_VALUES)
-    )
-    states = stored.withColumn("from_batch", F.lit(None).cast("long")).unionByName(
+    return versions(stored, incoming_bars(candle_responses, universe))
+
+
+def versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``bar_versions`` of ``stored`` bars, one for each symbol and time, and the ``incoming`` ones of the update runs."""
+    delivered = keep_last(incoming, ["symbol", "ts", "batch_id"], ["response_id", "pos"], list(BAR_VALUES))
+    states = stored.select("symbol", "ts", *BAR_VALUES).withColumn("from_batch", F.lit(None).cast("long")).unionByName(
         delivered.select("symbol", "ts", *BAR_VALUES, F.col("batch_id").alias("from_batch"))
     )
     # One bar's states: at most one for each run.

@@ -8,6 +8,7 @@ Each table is a Parquet dataset named after its content in one folder:
 * ``universe``         the configured symbol list
 * ``symbol_aliases``   friendly symbol to provider symbol
 * ``signal_log``       the append-only published signal table
+* ``csv_lines``        archived bar files as raw text, one row per line
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ TABLES = (
     "universe",
     "symbol_aliases",
     "signal_log",
+    "csv_lines",
 )
 
 
