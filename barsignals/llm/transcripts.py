@@ -9,10 +9,10 @@ whose roles are known.
 
 Transcripts of any length are decoded in parts of ``PART`` positions: each part reports how likely
 it leads from any state to any other, those tables are chained into the states at the parts' borders,
-and then each part is decoded between its borders.  The result is that of decoding in one go.  A turn
-that crosses a border is rendered as one turn for each part.
+and then each part is decoded between its borders.  The result is that of decoding in one go, also for
+turns that cross a border.
 
-Null lines count as blank.  Lines at the same position are taken in the order of their text.  Markers
+Null lines count as blank.  Lines at the same position are taken in the order of their text; equal ones count once.  Markers
 are stripped from the text; a turn without text is left out.
 """
 
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.storage import written
@@ -150,22 +150,30 @@ def parse_turns(
         known = lambda x: None if pd.isna(x) or x < 0 else int(x)
         for batch in batches:
             out = []
-            for key, part, before, last in zip(batch["id"], batch["lines"], batch["before"], batch["last"]):
+            for key, number, part, before, last in zip(*(batch[c] for c in ("id", "part", "lines", "before", "last"))):
                 states = best_states(model, [x["seen"] for x in part], known(before), known(last))
-                role, start = None, None
+                # Lines that go on with the turn of the part before get its start later.
+                role, start = None if known(before) is None else int(before) // 2, None
                 for x, state in zip(part, states):
                     # A marker opens a turn even if the same speaker had the one before.
                     if state // 2 != role or 4 <= x["seen"] < OBSERVED - 1:
                         role, start = state // 2, x["at"]
-                    out.append((key, x["at"], x["tie"], start, ROLES[role]))
-            yield pd.DataFrame(out, columns=["id", "at", "tie", "start", "role"])
-
-    roles = bordered.select("id", "lines", "before", "last").mapInPandas(decode, f"id {kind}, at long, tie long, start long, role string")
+                    out.append((key, number, x["at"], x["tie"], start, ROLES[role]))
+            yield pd.DataFrame(out, columns=["id", "part", "at", "tie", "start", "role"]).astype({"start": "Int64"})
+
+    roles = bordered.select("id", "part", "lines", "before", "last").mapInPandas(decode, f"id {kind}, part long, at long, tie long, start long, role string")
+    roles = written(roles, "line-roles")
+    # A turn that runs over the border of parts starts where the last turn before the border did.
+    earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    opened = roles.join(long, F.col("id").eqNullSafe(F.col("long_id")), "left_semi").groupBy("id", "part").agg(F.max("start").alias("start"))
+    opened = opened.select(F.col("id").alias("o_id"), F.col("part").alias("o_part"), F.max("start").over(earlier).alias("opened"))
+    roles = roles.join(opened, F.col("id").eqNullSafe(F.col("o_id")) & (F.col("part") == F.col("o_part")), "left")
+    roles = roles.select("id", "at", "tie", F.coalesce("start", "opened").alias("start"), "role")
     own = lines.select(F.col(conversation).alias("c"), F.col(position).cast("long").alias("p"), F.coalesce(F.col(text), F.lit("")).alias("line"), F.xxhash64(text).alias("t"))
     same = F.col("id").eqNullSafe(F.col("c")) & (F.col("at") == F.col("p")) & (F.col("tie") == F.col("t"))
     any_marker = "|".join(f"(?:{_marker(role)})" for role in ROLES)
     told = roles.distinct().join(own, same).withColumn("line", F.regexp_replace("line", any_marker, ""))
     turns = told.groupBy("id", "start", "role").agg(F.sort_array(F.collect_list(F.struct("at", "tie", "line"))).alias("lines"))
-    content = F.trim(F.array_join(F.transform("lines", lambda x: x.line), "\n"), F.lit(" \n\t\r"))
+    content = F.trim(F.array_join(F.transform(F.array_distinct("lines"), lambda x: x.line), "\n"), F.lit(" \n\t\r"))
     turns = turns.select(F.col("id").alias(conversation), "start", "role", content.alias("content")).where("content != ''")
     return turns.withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("\n<|end|>\n")))
