@@ -15,7 +15,7 @@ from barsignals.config import BAR_VALUES
 from barsignals.plans import incremental, refresh, upkeep
 from barsignals.plans.bars import valid_stored_lines
 from barsignals.session import STORE_ROOT_CONF
-from barsignals.sources import raw_csv
+from barsignals.sources import raw_csv, storage
 from barsignals.sources.landed import read_table
 from barsignals.sources.versioned import VersionedBars
 
@@ -228,3 +228,24 @@ def test_holes_are_filled_once(spark, data_root, dataset):
     filled = bars.join(found, ["symbol", "ts"], "left_anti").union(found.select("symbol", "ts", *BAR_VALUES))
     other = jobs.backfill_history_job(spark, d)
     assert upkeep.gap_fillers(filled, other).where("c is not null").count() == 0
+
+
+def test_a_failing_response_costs_no_other(spark, tmp_path):
+    # Made-up responses of one run: for A one is broken and one good.
+    payload = '{"s":"ok","t":[1704153600],"o":[1],"h":[2],"l":[1],"c":[1.5],"v":[9]}'
+    day = dt.datetime(2026, 4, 1, 21)
+    rows = [(n, s, jobs.DAILY_BATCH_ID, day, 0, 2_000_000_000, text, None) for n, (s, text) in enumerate([("A", "{broken"), ("A", payload), ("B", payload)])]
+    schema = "response_id long, symbol string, batch_id long, fetched_at timestamp, from_epoch long, to_epoch long, payload string, error string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/candle_responses.parquet")
+    spark.createDataFrame([("A", 1), ("B", 2)], "symbol string, list_pos long").write.parquet(f"{tmp_path}/universe.parquet")
+    lines = [(f"x://y/data/raw/{s}.csv", 1, "2024-01-01", 1.0, 1.0, 1.0, 1.0, 1.0) for s in "AB"]
+    schema = "file_name string, line_no long, time string, o double, h double, l double, c double, v double"
+    spark.createDataFrame(lines, schema).write.parquet(f"{tmp_path}/price_files.parquet")
+    spark.conf.set(STORE_ROOT_CONF, f"{tmp_path}/store")
+    try:
+        report = {r.symbol: (r.added, r.kept, r.failed) for r in jobs.daily_run_job(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
+    assert report == {"A": (None, None, True), "B": (1, 2, False)}
+    stored = {(r.symbol, r.ts.day): r.c for r in storage.read_symbol_csv(spark, f"{tmp_path}/store/bars").collect()}
+    assert stored == {("A", 1): 1.0, ("A", 2): 1.5, ("B", 1): 1.0, ("B", 2): 1.5}
