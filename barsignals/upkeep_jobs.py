@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barsignals.config import BAR_VALUES
 from barsignals.jobs import STORE_NAMESPACE
 from barsignals.operators.signals import PARTIAL, add_crossover
-from barsignals.plans import backfill, catalog, incremental, publish, refresh, upkeep
+from barsignals.plans import backfill, catalog, followed, incremental, publish, refresh, upkeep
 from barsignals.plans.bars import bar_split, stored_bars
 from barsignals.session import job_folder, store_root, use_utc
 from barsignals.sources import raw_csv, storage
@@ -111,3 +111,9 @@ def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = stored.join(found.select("symbol").distinct(), "symbol", "left_semi").join(found, ["symbol", "ts"], "left_anti")
     storage.write_symbol_csv(kept.select("symbol", "ts", *BAR_VALUES).union(found.select("symbol", "ts", *BAR_VALUES)), store_root(spark, "bars"))
     return found
+
+
+def follow_published_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a reader who follows the signal log, each at the first close after a signal appeared."""
+    signal_log, price_files = _tables(spark, data_dir, "signal_log", "price_files")
+    return followed.follow_published_signals(signal_log, stored_bars(price_files))

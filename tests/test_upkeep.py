@@ -249,3 +249,24 @@ def test_a_failing_response_costs_no_other(spark, tmp_path):
     assert report == {"A": (None, None, True), "B": (1, 2, False)}
     stored = {(r.symbol, r.ts.day): r.c for r in storage.read_symbol_csv(spark, f"{tmp_path}/store/bars").collect()}
     assert stored == {("A", 1): 1.0, ("A", 2): 1.5, ("B", 1): 1.0, ("B", 2): 1.5}
+
+
+@DATASETS
+def test_trades_of_published_signals(spark, data_root, dataset):
+    d = f"{data_root}/{dataset}"
+    bars, placed = defaultdict(list), {}
+    for b in sorted(jobs.dedupe_keep_last_job(spark, d).where("c != 0").collect(), key=lambda b: b.ts):
+        bars[b.symbol].append((b.ts, b.c))
+    for r in read_table(spark, d, "signal_log").where("direction != 'Hold'").collect():
+        key = (r.symbol, r.ts, r.direction)
+        placed[key] = min(placed.get(key, r.ingested_at), r.ingested_at)
+    trades, open_trade = [], {}
+    for (symbol, ts, direction), at in sorted(placed.items(), key=lambda x: (x[1], x[0][1], x[0][2])):
+        fill = next((bar for bar in bars[symbol] if bar[0] > at), None)
+        if fill and direction == "Buy" and symbol not in open_trade:
+            open_trade[symbol] = (symbol, ts, *fill)
+        elif fill and direction == "Sell" and symbol in open_trade:
+            trade = open_trade.pop(symbol)
+            trades.append((*trade, *fill, fill[1] / trade[3] - 1))
+    trades += [(*trade, None, None, None) for trade in open_trade.values()]
+    assert sorted(map(tuple, upkeep_jobs.follow_published_signals(spark, d).collect()), key=str) == sorted(trades, key=str)
