@@ -82,6 +82,11 @@ def sample(rows: DataFrame, per_label: int, key: str, label: str) -> DataFrame:
     return rows.select(key, label).withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
 
 
+def sample_of_all(rows: DataFrame, most: int, key: str) -> DataFrame:
+    """At most ``most`` rows, chosen like those of one label in ``sample``; every task sends on no more than that."""
+    return rows.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(most)
+
+
 def sample_vectors(docs: DataFrame, chosen: DataFrame, key: str, text: str, label: str) -> tuple[np.ndarray, np.ndarray]:
     """Vectors and labels of the chosen documents, on the driver.
 

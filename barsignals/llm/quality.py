@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.llm.features import WIDTH, sample, sample_vectors, scored
+from barsignals.llm.features import WIDTH, sample_of_all, sample_vectors, scored
 
 # Rows that the scorer is trained on, at most.
 SAMPLE_POSITIVE = 1500
@@ -63,9 +63,9 @@ def train(
     counts = marks.agg(F.count("*").alias("n"), F.sum((F.col("label") == 1).cast("long")).alias("good")).first()
     prior = min(max(counts.good / counts.n, 0.02), 0.98) if counts.n else 0.5
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    trusted = sample(marks.where("label = 1").distinct(), positives, "key", "label")
+    trusted = sample_of_all(marks.where("label = 1").distinct(), positives, "key")
     x, _ = sample_vectors(rows, trusted, "key", "text", "label")
-    mixed, _ = sample_vectors(rows, sample(rows.select("key", F.lit(0).alias("label")), unlabelled, "key", "label"), "key", "text", "label")
+    mixed, _ = sample_vectors(rows, sample_of_all(rows.select("key", F.lit(0).alias("label")), unlabelled, "key"), "key", "text", "label")
     if not len(x) or not len(mixed):
         flat = np.zeros(WIDTH, np.float32)
         flat[-1] = np.log(prior / (1 - prior))
