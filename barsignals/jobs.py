@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +35,8 @@ SIGNAL_NAMESPACE = "barsignals"
 SIGNAL_TABLE = f"{SIGNAL_NAMESPACE}.maco_signals"
 # Catalog namespace of the views over the bar store.
 STORE_NAMESPACE = "barsignals_store"
+# Catalog namespace of the stored files as they are, and of the landed signal log.
+FILES_NAMESPACE = "barsignals_files"
 # Period the signal log was published for.
 PUBLISH_START = utc(2026, 1, 1)
 PUBLISH_END = utc(2026, 4, 1)
@@ -200,11 +200,12 @@ def scan_csv_lenient_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_csv_wildcard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored line as one raw table, registered as the session view ``prices_ext``."""
+    """Every stored line as one raw table, read through an external table over all files of a folder."""
     (price_files,) = _tables(spark, data_dir, "price_files")
-    raw = catalog.raw_lines(price_files)
-    raw.createOrReplaceTempView("prices_ext")
-    return raw
+    root = job_folder(spark, "line-files")
+    catalog.write_line_files(price_files, root)
+    catalog.register_line_files(spark, FILES_NAMESPACE, root)
+    return catalog.raw_lines(spark.table(f"{FILES_NAMESPACE}.prices_ext"))
 
 
 def parse_ts_multi_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,11 +236,26 @@ def signal_view_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.signal_view_rollup(price_files, bar_split(price_files))
 
 
+def _register_files(spark: SparkSession, data_dir: str) -> None:
+    """Write the stored lines as files, and make them and the signal log readable by name in ``FILES_NAMESPACE``."""
+    price_files, log = _tables(spark, data_dir, "price_files", "signal_log")
+    root = job_folder(spark, "line-files")
+    catalog.write_line_files(price_files, root)
+    catalog.register_line_files(spark, FILES_NAMESPACE, root)
+    catalog.register_signal_log(spark, FILES_NAMESPACE, log, job_folder(spark, "registered-log"))
+
+
 def register_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the namespace and signal table, and (re)register the line table and both views."""
-    (price_files,) = _tables(spark, data_dir, "price_files")
-    location = f"{store_root(spark, 'signals')}/log"
-    return catalog.register_catalog(spark, price_files, SIGNAL_NAMESPACE, location, bar_split(price_files))
+    """Register the stored files, their views and the signal log; returns what can now be read by name."""
+    _register_files(spark, data_dir)
+    return catalog.catalog_entries(spark, FILES_NAMESPACE)
+
+
+def signal_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's current signal, last published signal and unpublished bars, in one query over registered names."""
+    _register_files(spark, data_dir)
+    # One row for each symbol, materialised: the names may be registered over other files later.
+    return catalog.signal_dashboard(spark, FILES_NAMESPACE).checkpoint()
 
 
 # ---------------------------------------------------------------- provider responses
@@ -463,16 +479,13 @@ def _signal_table(spark: SparkSession) -> str:
 
 
 def _publish(spark: SparkSession, rows: DataFrame, universe: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append signal rows to the signal table in one go; returns them and the report, which is written too.
+    """Append signal rows to the signal table; returns them and the report, which is written too.
 
-    When the append fails, the report gives the reason for every symbol that has a row.
+    A symbol whose row can't be stored has the reason in the report; the others are published.
     """
-    rows, failure = rows.checkpoint(), None
-    try:
-        publish.with_partition_day(rows).write.insertInto(_signal_table(spark))
-    except (PySparkException, Py4JJavaError) as e:
-        failure = str(e)
-    report = publish.publish_report(rows, universe, failure)
+    rows, table = rows.checkpoint(), _signal_table(spark)
+    failures = publish.append_apart(rows, lambda part: publish.with_partition_day(part).write.insertInto(table))
+    report = publish.publish_report(rows, universe, failures)
     report.write.mode("overwrite").parquet(store_root(spark, "publish-report"))
     return rows, report
 

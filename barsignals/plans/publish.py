@@ -10,7 +10,10 @@ used, so readers collapse it with ``signal_log_latest``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,15 +62,49 @@ def publish_latest(bars: DataFrame, universe: DataFrame, as_of: dt.datetime) ->
     return latest_signals(listed_bars, as_of)
 
 
-def publish_report(rows: DataFrame, universe: DataFrame, failure: str | None = None) -> DataFrame:
-    """Per listed entry: ``ok`` when it is among the appended ``rows``, else ``no_data``.
+def append_apart(rows: DataFrame, append: Callable[[DataFrame], None]) -> DataFrame | None:
+    """Append signal rows so that a symbol whose row can't be stored keeps no other out.
 
-    With ``failure``, the reason why the rows were not appended, they count as ``error: <reason>``.
+    All rows go in one append.  If that fails, they are halved by symbol until each failing symbol stands alone.
+    If an append without rows fails as well, the log is out of reach, and no part of the rows is tried.
+    Returns ``symbol`` and ``error`` of the symbols that failed, None without any.  ``rows`` should be
+    materialised, as every part reads them.
     """
-    has_row = rows.select("symbol").distinct().withColumn("_has", F.lit(True))
-    entries = listed_symbols(universe).join(has_row, "symbol", "left")
-    status = F.when(F.col("_has"), F.lit("ok" if failure is None else f"error: {failure}")).otherwise(F.lit("no_data"))
-    return entries.select("symbol", status.alias("status"))
+    failed, parts = [], [(1, 0)]
+    while parts:
+        count, part = parts.pop()
+        own = rows.where(F.pmod(F.xxhash64("symbol"), F.lit(count)) == part)
+        error = _append_error(own, append)
+        if error is None:
+            continue
+        if count == 1 and _append_error(rows.limit(0), append) is not None:
+            return rows.select("symbol", F.lit(error).alias("error")).distinct()
+        symbols = own.select("symbol").distinct().limit(2).collect()
+        if len(symbols) > 1:
+            parts += [(2 * count, part), (2 * count, part + count)]
+        else:
+            failed += [(s.symbol, error) for s in symbols]
+    return rows.sparkSession.createDataFrame(failed, "symbol string, error string") if failed else None
+
+
+def _append_error(rows: DataFrame, append: Callable[[DataFrame], None]) -> str | None:
+    try:
+        append(rows)
+    except (PySparkException, Py4JJavaError) as e:
+        return str(e)
+    return None
+
+
+def publish_report(rows: DataFrame, universe: DataFrame, failures: DataFrame | None = None) -> DataFrame:
+    """Per listed entry: ``ok`` when its row is among ``rows`` and was appended, ``no_data`` when it has none.
+
+    The symbols in ``failures`` (from ``append_apart``) have ``error: `` and the reason.
+    """
+    status = rows.select("symbol", F.lit("ok").alias("status")).distinct()
+    if failures is not None:
+        failed = failures.select("symbol", F.concat(F.lit("error: "), "error").alias("status"))
+        status = status.join(failed, "symbol", "left_anti").union(failed)
+    return listed_symbols(universe).join(status, "symbol", "left").select("symbol", F.coalesce("status", F.lit("no_data")).alias("status"))
 
 
 def skip_existing(candidates: DataFrame, signal_log: DataFrame) -> DataFrame:
