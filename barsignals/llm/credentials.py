@@ -5,7 +5,7 @@ and its value), ``access`` (an access key identifier) and ``hex`` (a long hexade
 Other kinds are weak: an ``endpoint`` (a URL or IPv4 address), a ``login`` (a user name and its
 value) and a ``blob`` (a long run of base64 letters with capitals, small letters and digits).
 Weak candidates are common in clean text, so one is reported only when a secret that complements
-it starts within ``SCOPE`` characters in the same document: a blob needs an access identifier,
+it is at most ``SCOPE`` characters away in the same document: a blob needs an access identifier,
 an endpoint or a login needs any secret.
 
 Positions are code points from 0, the end exclusive.  Matches of one kind are leftmost and do not
@@ -14,7 +14,7 @@ overlap.  A null or empty text has no spans; equal texts have equal spans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.storage import written
@@ -31,29 +31,35 @@ WEAK = {
     "blob": (r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{24,}", 0),
 }
 KINDS = [*STRONG, *WEAK]
-# Characters between the starts of parts of one credential, at most.
+# Characters between parts of one credential, at most.
 SCOPE = 200
 
+SPANS = "array<struct<start:int,rank:int,end:int>>"
 
-def spans(text: Column, kind: str) -> Column:
-    """``(start, rank, end)`` of each match of one kind, in order; ``rank`` is the kind's place in ``KINDS``."""
+
+def steps(text: Column, kind: str) -> Column:
+    """Each match of one kind in order: the kind's ``rank`` in ``KINDS``, the match's ``place``, the ``gap`` before it, its ``size``, and whether it is ``kept``."""
     pattern, least = (STRONG | WEAK)[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text between the matches: their lengths and the matches' own add up to the positions.
     between = F.split(text, pattern, -1)
-    steps = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    steps = F.filter(steps, lambda s: s.match.isNotNull())
-    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    measured = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
     long_enough = lambda match: F.length(F.regexp_extract(match, pattern, 2)) >= least if least else F.lit(True)
+    own = F.transform(
+        F.filter(measured, lambda s: s.match.isNotNull()),
+        lambda s, place: F.struct(
+            F.lit(KINDS.index(kind)).alias("rank"), place.alias("place"), s.gap.alias("gap"), F.length(s.match).alias("size"), long_enough(s.match).alias("kept")
+        ),
+    )
+    none = F.array().cast("array<struct<rank:int,place:int,gap:int,size:int,kept:boolean>>")
+    return F.when(text.rlike(pattern), own).otherwise(none)
 
-    def step(state: Column, s: Column) -> Column:
-        start = state.at + s.gap
-        end = start + F.length(s.match)
-        own = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(long_enough(s.match), F.concat(state.out, F.array(own))).otherwise(state.out).alias("out"))
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state.out)
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+def positions(parts: DataFrame) -> DataFrame:
+    """``row``, ``rank``, ``start`` and ``end`` of the kept matches: gaps and sizes add up along each text."""
+    matches = parts.select("row", F.inline("steps"))
+    upto = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    matches = matches.withColumn("end", upto.cast("int")).where("kept")
+    return matches.select("row", "rank", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
 def listed(found: Column) -> Column:
@@ -65,25 +71,22 @@ def listed(found: Column) -> Column:
 def find_credentials(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``secrets`` (spans that stand on their own) and ``linked`` (weak ones that a secret vouches for)."""
     own = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("t"))
-    own = own.select(
-        "id",
-        F.concat(*[spans(F.col("t"), kind) for kind in STRONG]).alias("secrets"),
-        F.concat(*[spans(F.col("t"), kind) for kind in WEAK]).alias("weak"),
-        F.monotonically_increasing_id().alias("row"),
-    )
+    own = own.select("id", F.concat(*[steps(F.col("t"), kind) for kind in KINDS]).alias("steps"), F.monotonically_increasing_id().alias("row"))
     parts = written(own, "credential-parts")
+    found = written(positions(parts), "credential-spans")
 
-    # An interval join: secrets and weak candidates meet in the scopes that both touch.
-    secrets = parts.where(F.size("weak") > 0).select("row", F.explode("secrets").alias("s"))
-    secrets = secrets.select("row", F.floor(F.col("s.start") / SCOPE).alias("scope"), F.col("s.start").alias("at"), F.col("s.rank").alias("secret"))
-    weak = parts.where(F.size("secrets") > 0).select("row", F.explode("weak").alias("w"))
-    scope = F.floor(F.col("w.start") / SCOPE)
-    weak = weak.select("row", "w", F.explode(F.array(scope - 1, scope, scope + 1)).alias("scope"))
-    complements = (F.abs(F.col("w.start") - F.col("at")) <= SCOPE) & (
-        (F.col("w.rank") != KINDS.index("blob")) | (F.col("secret") == KINDS.index("access"))
-    )
-    linked = weak.alias("a").join(secrets.alias("b"), (F.col("a.row") == F.col("b.row")) & (F.col("a.scope") == F.col("b.scope")) & complements, "left_semi")
-    linked = linked.groupBy("row").agg(F.collect_set("w").alias("linked"))
-    return parts.join(linked, "row", "left").select(
-        F.col("id").alias(key), "secrets", F.coalesce("linked", F.array().cast("array<struct<start:int,rank:int,end:int>>")).alias("linked")
-    )
+    # An interval join: a weak candidate meets the secrets in every scope that it touches, and in those next to them.
+    scopes = lambda reach: F.explode(F.sequence(F.floor(F.col("start") / SCOPE) - reach, F.floor(F.col("end") / SCOPE) + reach)).alias("scope")
+    secrets = found.where(F.col("rank") < len(STRONG))
+    weak = found.where(F.col("rank") >= len(STRONG))
+    a, b = weak.select("*", scopes(1)).alias("a"), secrets.select("*", scopes(0)).alias("b")
+    near = (F.col("a.start") - F.col("b.end") <= SCOPE) & (F.col("b.start") - F.col("a.end") <= SCOPE)
+    complements = (F.col("a.rank") != KINDS.index("blob")) | (F.col("b.rank") == KINDS.index("access"))
+    same = (F.col("a.row") == F.col("b.row")) & (F.col("a.scope") == F.col("b.scope"))
+    linked = a.join(b, same & near & complements, "left_semi").select(*found.columns).distinct()
+
+    span = F.struct("start", "rank", "end")
+    strong = F.col("rank") < len(STRONG)
+    spans = secrets.union(linked).groupBy("row").agg(F.collect_list(F.when(strong, span)).alias("secrets"), F.collect_list(F.when(~strong, span)).alias("linked"))
+    listed_or_none = [F.coalesce(name, F.array().cast(SPANS)).alias(name) for name in ("secrets", "linked")]
+    return parts.select("id", "row").join(spans, "row", "left").select(F.col("id").alias(key), *listed_or_none)
