@@ -1,8 +1,8 @@
 """Exact duplicates by merging sorted runs of text digests.
 
-Every text is reduced to a digest, and the digests of one part of the input form a run: one
-entry for each distinct text, with the identifier that stays and the number of rows.  In each
-round, ``FAN_IN`` neighbouring runs of the same digest range meet and are merged into one, and
+Every text is reduced to a digest.  Each task sorts the digests of its part of the input and folds
+equal neighbours into one entry, with the identifier that stays and the number of rows: a sorted
+run.  In each round, ``FAN_IN`` neighbouring runs of the same digest range are merged into one, and
 the range is cut finer by as much, so that each round has as many runs as the one before and no
 task ever holds more than its share.  After the last round each run holds all there is to know
 about its range of digests.  Every entry is checked on the way: equal digests must come from
@@ -41,16 +41,17 @@ def merge_runs(runs: DataFrame, keep: str = "smallest") -> DataFrame:
     chosen = {"smallest": F.min, "largest": F.max}[keep]
     text = ["digest", "size", "proof"]
     start = FAN_IN**ROUNDS
-    merged = runs.select(*text, F.pmod(F.xxhash64("id"), F.lit(start)).alias("run"), F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("n"))
+    merged = runs.select(*text, (F.spark_partition_id() % start).alias("run"), F.struct("id").alias("keep"), F.lit(1).cast("long").alias("n"))
     # The digest's range within a round: its first ROUNDS hexadecimal digits, one more in each round.
     for done in range(1, ROUNDS + 1):
         span = F.substring(F.hex("digest"), 1, done)
         merged = (
             merged.groupBy(span.alias("span"), F.floor(F.col("run") / FAN_IN).alias("run"), *text)
-            .agg(chosen("keep_id").alias("keep_id"), F.sum("n").alias("n"))
+            # Spark has no hash table for the least or greatest struct: it sorts both sides of the exchange and merges neighbours.
+            .agg(chosen("keep").alias("keep"), F.sum("n").alias("n"))
             .drop("span")
         )
-    return merged.select(*text, "keep_id", F.col("n").alias("group_size"))
+    return merged.select(*text, F.col("keep.id").alias("keep_id"), F.col("n").alias("group_size"))
 
 
 def mark_copies(docs: DataFrame, keep: str = "smallest", key: str = "doc_id", text: str = "text") -> DataFrame:
