@@ -2,26 +2,53 @@
 
 A document stands for the set of its neighbouring word pairs, and that set for its ``SKETCH`` smallest
 hashes.  The share of equal hashes among the smallest of two documents estimates how similar their
-sets are.  Documents that have one of their ``KEYS`` smallest hashes in common meet: each is compared
-with the one of smallest id, and only with the ``PARTNERS`` that it has most of these hashes in common with.
-So comparisons grow with the documents, not with the square of a group.
+sets are.
+
+Every two documents that are similar enough are found.  They have at least ``SIMILARITY`` of either's hashes in
+common, so with each document's hashes sorted by how many documents have them, the two share one of the first
+``1 - SIMILARITY``.  These are rare, and most documents have enough of their own to meet nobody.  Each document is
+first compared with the one of smallest id that it shares most of them with, which joins most of a large
+group of copies; then all that meet and are not in one group yet are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.components import connected_components
 from barsignals.llm.storage import written
 
 SKETCH = 128
-KEYS = 8
-PARTNERS = 2
 # Least estimated similarity of copies.  One word in 35 changed leaves about 0.9; pages with a quarter of text of their own are below.
 SIMILARITY = 0.65
 
 
+def _rare_hashes(sketches: DataFrame) -> DataFrame:
+    """``id`` and ``hash``: of each document's rarest hashes, as many as a copy can't all lack, those that others have too."""
+    each = sketches.select("id", F.size("sketch").alias("n"), F.explode("sketch").alias("hash"))
+    shared = each.withColumn("documents", F.count("*").over(Window.partitionBy("hash"))).where("documents > 1")
+    ranked = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "hash"))).alias("shared"))
+    # Hashes that no other document has are the rarest of all, so they take the first places.
+    places = F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1 - (F.col("n") - F.size("shared"))
+    return ranked.select("id", F.explode(F.slice("shared", 1, F.greatest(places, F.lit(0)).cast("int"))).alias("s")).select("id", "s.hash")
+
+
+def _similar(a: Column, b: Column) -> Column:
+    """Whether two sketches are of copies."""
+    # Up to where both sketches reach, they are a fair sample of the two sets.
+    end = lambda of: F.when(F.size(of) == SKETCH, F.element_at(of, -1)).otherwise(F.lit(2**31 - 1))
+    reach = F.least(end(a), end(b))
+    within = lambda of: F.size(F.filter(of, lambda x: x <= reach))
+    return F.size(F.array_intersect(a, b)) * (1 + SIMILARITY) >= SIMILARITY * (within(a) + within(b))
+
+
+def _copies(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) that are copies."""
+    of = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"of_{name}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(_similar(F.col("of_a"), F.col("of_b"))).select("a", "b")
+
+
 def copy_groups(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``component``, the smallest id of its copies, of the documents with copies whose ``id`` is ``among`` those given."""
     # Null texts go before the split: a condition on its result would split every text twice.
@@ -30,19 +57,19 @@ def copy_groups(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: st
     sketches = words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
     sketches = written(sketches.join(among, "id", "left_semi"), "page-sketches")
 
-    keys = sketches.select("id", F.least(F.size("sketch"), F.lit(2)).alias("least"), F.explode(F.slice("sketch", 1, KEYS)).alias("hash"))
-    first = keys.groupBy("hash").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b != most")
-    met = keys.join(first.select("hash", "b"), "hash").where("id != b")
-    # Copies have most keys in common; one alone is chance.
-    met = met.groupBy(F.col("id").alias("a"), "b", "least").agg(F.count("*").alias("n")).where("n >= least")
-    # A document meets at most ``KEYS`` others.
-    met = met.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("n"), "b"))).where(F.col("place") <= PARTNERS)
-    met = written(met.select("a", "b"), "met-pages")
-    of = lambda name: sketches.select(F.col("id").alias(name), F.col("sketch").alias(f"of_{name}"))
-    both = met.join(of("a"), "a").join(of("b"), "b")
-    # Up to where both sketches reach, they are a fair sample of the two sets.
-    reach = lambda of: F.when(F.size(of) == SKETCH, F.element_at(of, -1)).otherwise(F.lit(2**31 - 1))
-    both = both.withColumn("reach", F.least(reach("of_a"), reach("of_b")))
-    within = lambda of: F.size(F.filter(of, lambda x: x <= F.col("reach")))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return connected_components(both.where(common * (1 + SIMILARITY) >= SIMILARITY * (within("of_a") + within("of_b"))).select("a", "b"))
+    rare = written(_rare_hashes(sketches), "rare-hashes")
+    least = rare.withColumn("b", F.min("id").over(Window.partitionBy("hash"))).where("id != b")
+    met = least.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("n"))
+    nearest = met.groupBy("a").agg(F.min_by("b", F.struct(-F.col("n"), "b")).alias("b"))
+    links = written(_copies(nearest, sketches), "first-copies")
+    groups = connected_components(links)
+
+    # Hashes whose documents are all in one group have nothing left to compare.
+    grouped = rare.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    by_hash = Window.partitionBy("hash")
+    left = grouped.withColumn("least", F.min("component").over(by_hash)).withColumn("most", F.max("component").over(by_hash))
+    left = written(left.where("least != most").select("hash", "id", "component"), "open-hashes")
+    other = left.toDF("hash", "b", "component_b")
+    apart = left.withColumnRenamed("id", "a").join(other, "hash").where("component < component_b")
+    more = written(_copies(apart.select("a", "b").distinct(), sketches), "more-copies")
+    return connected_components(links.union(more)) if more.head(1) else groups
