@@ -111,13 +111,15 @@ def shared_passages(hashed: DataFrame, tree: Tree = TREE) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``pos`` of the lines whose template recurs in as many documents as ``tree`` asks for, or that are in a shared passage, copies aside."""
-    every = written(lines(docs, tree, key, text).withColumn("hash", F.xxhash64("line")), "lines")
-    passages = written(shared_passages(every.drop("line", "leaf"), tree), "shared-passages")
+    read = lines(docs, tree, key, text).withColumn("hash", F.xxhash64("line"))
+    # Most lines are needed by their hashes alone, so their texts are split again below instead of written here.
+    every = written(read.drop("line"), "lines")
+    passages = written(shared_passages(every.drop("leaf"), tree), "shared-passages")
     parsed = every.where(F.col("tokens") >= tree.min_tokens)
     # A leaf that few documents reach cannot hold a recurring template.
     leaves = parsed.select("leaf", "tokens", "id").distinct().groupBy("leaf", "tokens").count().where(tree.recurs("count"))
     leaves = written(leaves.select("leaf"), "full-leaves")
-    reached = parsed.join(leaves, "leaf", "left_semi")
+    reached = read.join(leaves, "leaf", "left_semi")
     reached = written(reached.select("id", "pos", "leaf", "tokens", "hash", _masked(F.col("line")).alias("line")), "leaf-lines")
 
     # Only documents with such lines or passages need to be told from their copies.
