@@ -8,8 +8,9 @@ files are added to (oldest file first).  Each micro-batch is handled in
    table; both are written to a folder named after the micro-batch id with
    overwrite, so a micro-batch replayed after a restart replaces its own output
    instead of adding to it;
-2. merge: the touched symbols' stored bars are merged with the new bars and those
-   symbols' partitions are rewritten.  The store keeps each bar's merge order
+2. merge: the touched symbols' stored bars are merged with the new bars and written
+   to the store as those symbols' next version; readers see each symbol's newest one.
+   A version is a few files whatever the number of symbols.  The store keeps each bar's merge order
    (origin, batch_id, response_id, position), so a late response from an older
    run cannot override a newer bar, and replaying a micro-batch is harmless.  Merged
    bars are kept in ``<store>-rewrites`` for each micro-batch, so that a stop amid
@@ -50,6 +51,8 @@ STORE_SCHEMA = (
     "ts timestamp, o double, h double, l double, c double, v double, _prio int, "
     "batch_id bigint, response_id bigint, _seq bigint, symbol string"
 )
+# The store's partition column.
+VERSION = "version"
 
 
 @dataclass(frozen=True)
@@ -90,12 +93,23 @@ def seed_store(price_files: DataFrame, universe: DataFrame, store: str) -> None:
         F.lit(0).alias("_prio"), F.lit(0).cast("long").alias("batch_id"),
         F.lit(0).cast("long").alias("response_id"), F.col("line_no").alias("_seq"),
     )
-    seeded.repartition("symbol").write.mode("overwrite").partitionBy("symbol").parquet(store)
+    _write_version(seeded, store, 0, "overwrite")
+
+
+def _write_version(bars: DataFrame, store: str, version: int, mode: str) -> None:
+    """Write all bars of some symbols; a symbol's are in one file, so a stop leaves all of them or none."""
+    bars.repartition("symbol").withColumn(VERSION, F.lit(version)).write.mode(mode).partitionBy(VERSION).parquet(store)
+
+
+def _versions(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(f"{STORE_SCHEMA}, {VERSION} int").parquet(store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The bar store with its merge-order columns."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
+    """The newest version of each symbol's bars in the store, with their merge-order columns."""
+    every = _versions(spark, store)
+    newest = every.groupBy("symbol").agg(F.max(VERSION).alias(VERSION))
+    return every.join(newest, ["symbol", VERSION], "left_semi").select(*STORE_COLUMNS)
 
 
 def store_bars(spark: SparkSession, store: str) -> DataFrame:
@@ -111,9 +125,8 @@ def _current_bars(spark: SparkSession, store: str) -> DataFrame:
 def _merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, universe: DataFrame, store: str) -> DataFrame | None:
     """Merge a micro-batch into the store; return the touched symbols (or None).
 
-    The merged bars are first written beside the store.  A stop while the store is
-    rewritten can leave a symbol without bars there; when the micro-batch is
-    replayed, what earlier attempts wrote is merged in again.
+    The merged bars are first written beside the store.  When the micro-batch is
+    replayed after a stop, what earlier attempts wrote is merged in again.
     """
     incoming = (
         payloads.decode(batch.dropDuplicates(["response_id"]))
@@ -136,14 +149,8 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, universe: Da
     merged = keep_last(current.unionByName(incoming), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES))
     attempt = f"{rewrites}/{uuid.uuid4().hex}"
     merged.select(*STORE_COLUMNS).write.parquet(attempt)
-    (
-        spark.read.schema(STORE_SCHEMA).parquet(attempt)
-        .repartition("symbol")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(store)
-    )
+    last = _versions(spark, store).agg(F.max(VERSION)).first()[0]
+    _write_version(spark.read.schema(STORE_SCHEMA).parquet(attempt), store, (last or 0) + 1, "append")
     return touched
 
 

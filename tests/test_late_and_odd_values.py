@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -49,6 +50,23 @@ def test_replay_recovers_bars_that_a_stopped_rewrite_removed(spark, scratch_dir)
     assert len(merged) == 4 and sorted(map(tuple, store_bars(spark, store).collect())) == merged
 
 
+def test_store_files_do_not_grow_with_symbols_and_untouched_ones_stay(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    names = ["ABC", *(f"S{k}" for k in range(60))]
+    universe = spark.createDataFrame([(name, k) for k, name in enumerate(names)], "symbol string, list_pos long")
+    lines = spark.createDataFrame(
+        [(f"store://bars/data/raw/{name}.csv", 1, "2026-01-01", 1.0, 1.0, 1.0, 1.0, 1.0) for name in names],
+        "file_name string, line_no long, time string, o double, h double, l double, c double, v double",
+    )
+    seed_store(lines, universe, store)
+    files = set(Path(store).rglob("*.parquet"))
+    assert len(files) <= 8
+    _merge_batch(spark, spark.createDataFrame([response(1, dt.datetime(2026, 4, 1), 90 * DAY)], RESPONSE_SCHEMA), 1, universe, store)
+    added = set(Path(store).rglob("*.parquet")) - files
+    assert {r.symbol for r in spark.read.parquet(*map(str, added)).collect()} == {"ABC"}
+    assert files <= set(Path(store).rglob("*.parquet")) and store_bars(spark, store).count() == len(names) + 1
+
+
 def test_a_time_beyond_all_dates_fails_its_own_response_only(spark):
     now = dt.datetime(2026, 4, 1)
     rows = spark.createDataFrame([response(1, now, DAY), response(2, now, 1_775_000_000_000_000)], RESPONSE_SCHEMA)
