@@ -34,7 +34,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.config import BAR_VALUES, DEFAULTS
-from barsignals.operators.dedupe import keep_last
 from barsignals.plans.bars import valid_stored_lines
 from barsignals.plans.incremental import MERGE_ORDER
 from barsignals.plans.publish import latest_signals, skip_existing, with_partition_day
@@ -117,9 +116,15 @@ def store_bars(spark: SparkSession, store: str) -> DataFrame:
     return read_store(spark, store).select("symbol", "ts", *BAR_VALUES)
 
 
+def _last_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and time, the last in merge order; comparing whole rows once is cheaper than once for each value."""
+    last = F.max(F.struct(*MERGE_ORDER, *BAR_VALUES)).alias("last")
+    return bars.groupBy("symbol", "ts").agg(last).select("symbol", "ts", "last.*").select(*STORE_COLUMNS)
+
+
 def _current_bars(spark: SparkSession, store: str) -> DataFrame:
     """One bar per symbol and time, the last stored line of a repeated time winning."""
-    return keep_last(read_store(spark, store), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES)).select("symbol", "ts", *BAR_VALUES)
+    return _last_bars(read_store(spark, store)).select("symbol", "ts", *BAR_VALUES)
 
 
 def _merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, universe: DataFrame, store: str) -> DataFrame | None:
@@ -146,9 +151,9 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, epoch: int, universe: Da
     spark.createDataFrame([], STORE_SCHEMA).write.mode("overwrite").parquet(f"{rewrites}/start")
     earlier = spark.read.schema(STORE_SCHEMA).option("recursiveFileLookup", True).parquet(rewrites)
     current = read_store(spark, store).unionByName(earlier).join(touched, "symbol", "left_semi")
-    merged = keep_last(current.unionByName(incoming), ["symbol", "ts"], MERGE_ORDER, list(BAR_VALUES))
+    merged = _last_bars(current.unionByName(incoming))
     attempt = f"{rewrites}/{uuid.uuid4().hex}"
-    merged.select(*STORE_COLUMNS).write.parquet(attempt)
+    merged.write.parquet(attempt)
     last = _versions(spark, store).agg(F.max(VERSION)).first()[0]
     _write_version(spark.read.schema(STORE_SCHEMA).parquet(attempt), store, (last or 0) + 1, "append")
     return touched
