@@ -28,8 +28,9 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # A place where one word surely ends and the next begins.
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 PIECE_CHARS = 1 << 18
-# Words remembered by one Python process: the first so many, which frequent words are among.
-REMEMBERED_WORDS = 600_000
+# Words remembered by one Python process: the first so many, which frequent words are among.  They take about
+# 150 bytes each and stay as long as the process, beside whatever it works on later.
+REMEMBERED_WORDS = 200_000
 REMEMBERED_CHARS = 40
 
 
