@@ -109,6 +109,15 @@ def shared_passages(hashed: DataFrame, tree: Tree = TREE) -> DataFrame:
     return _of_two(passages, "passage", "id")
 
 
+def places(kinds: DataFrame) -> DataFrame:
+    """A row for each fixed token of each of the ``kinds``, with ``spot``, a hash of its leaf, place and text.
+
+    There are as many rows as tokens, so none of them carries a text.
+    """
+    each = kinds.select("leaf", "tokens", "kind", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    return each.where(F.col("token") != FIELD).select("leaf", "tokens", "kind", "n", F.xxhash64("leaf", "place", "token").alias("spot"))
+
+
 def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``pos`` of the lines whose template recurs in as many documents as ``tree`` asks for, or that are in a shared passage, copies aside."""
     read = lines(docs, tree, key, text).withColumn("hash", F.xxhash64("line"))
@@ -120,7 +129,8 @@ def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", tex
     leaves = parsed.select("leaf", "tokens", "id").distinct().groupBy("leaf", "tokens").count().where(tree.recurs("count"))
     leaves = written(leaves.select("leaf"), "full-leaves")
     reached = read.join(leaves, "leaf", "left_semi")
-    reached = written(reached.select("id", "pos", "leaf", "tokens", "hash", _masked(F.col("line")).alias("line")), "leaf-lines")
+    reached = reached.select("id", "pos", "leaf", "tokens", "hash", _masked(F.col("line")).alias("line"))
+    reached = written(reached.withColumn("kind", F.xxhash64("line")), "leaf-lines")
 
     # Only documents with such lines or passages need to be told from their copies.
     concerned = written(reached.select("id").union(passages.select("id")).distinct(), "concerned")
@@ -129,26 +139,20 @@ def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", tex
     repeated = _of_two(paged(passages), "passage", "page").select("id", F.explode(F.sequence("first", "last")).alias("pos"))
 
     counted = paged(reached)
-    distinct = counted.select("leaf", "tokens", "line", "page").distinct().groupBy("leaf", "tokens", "line").agg(F.count("*").alias("n"))
-    places = distinct.select("leaf", "tokens", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    fixed = (
-        places.where(F.col("token") != FIELD)
-        .groupBy("leaf", "tokens", "place", "token")
-        .agg(F.sum("n").alias("support"))
-        .where(tree.recurs("support"))
-        .select("leaf", "place", "token")
-    )
+    kinds = counted.select("leaf", "tokens", "kind", "line", "page").distinct().groupBy("leaf", "tokens", "kind", "line").agg(F.count("*").alias("n"))
+    spots = places(kinds)
+    fixed = spots.groupBy("tokens", "spot").agg(F.sum("n").alias("support")).where(tree.recurs("support")).select("spot")
     # A template is its fixed tokens and their places; their hashes add up to the same sum in any order.
     templates = (
-        places.join(fixed, ["leaf", "place", "token"])
-        .groupBy("leaf", "tokens", "line", "n")
-        .agg(F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("place", "token")).alias("template"))
+        spots.join(fixed, "spot")
+        .groupBy("leaf", "tokens", "kind", "n")
+        .agg(F.count("*").alias("fixed"), F.bit_xor("spot").alias("template"))
         .where(F.col("fixed") >= tree.min_fixed * F.col("tokens"))
     )
     templates = written(templates, "line-templates")
     frequent = templates.groupBy("leaf", "tokens", "template").agg(F.sum("n").alias("n")).where(tree.recurs("n"))
-    boilerplate = templates.join(frequent.select("leaf", "template"), ["leaf", "template"], "left_semi").select("leaf", "line")
-    found = reached.join(boilerplate, ["leaf", "line"], "left_semi").select("id", "pos").union(repeated)
+    boilerplate = templates.join(frequent.select("leaf", "template"), ["leaf", "template"], "left_semi").select("leaf", "kind")
+    found = reached.join(boilerplate, ["leaf", "kind"], "left_semi").select("id", "pos").union(repeated)
     # A line that recurs digit for digit needs no fixed places.
     alike = counted.where(F.contains("line", F.lit(FIELD))).select("hash", "tokens", "page").distinct().groupBy("hash", "tokens").count().where(tree.recurs("count"))
     return found.union(reached.join(alike, "hash", "left_semi").select("id", "pos"))
