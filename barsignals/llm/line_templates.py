@@ -69,7 +69,8 @@ def lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "
     # Most lines have single blanks already; looking for others is cheaper than replacing.
     uneven = reduce(Column.__or__, [F.contains("raw", F.lit(blank)) for blank in ("  ", "\t", "\r", "\v", "\f")])
     own = own.select("id", "pos", F.trim(F.when(uneven, F.regexp_replace("raw", r"\s+", " ")).otherwise(F.col("raw"))).alias("line"))
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    # A blank is one byte, and bytes need no counting.
+    tokens = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     own = own.withColumn("tokens", F.when(F.col("line") == "", 0).otherwise(tokens))
     leaf = F.xxhash64("tokens", _masked(F.substring_index("line", " ", tree.depth)))
     return own.withColumn("leaf", leaf)
@@ -120,16 +121,16 @@ def places(kinds: DataFrame) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``pos`` of the lines whose template recurs in as many documents as ``tree`` asks for, or that are in a shared passage, copies aside."""
-    read = lines(docs, tree, key, text).withColumn("hash", F.xxhash64("line"))
+    read = lines(docs, tree, key, text)
     # Most lines are needed by their hashes alone, so their texts are split again below instead of written here.
-    every = written(read.drop("line"), "lines")
+    every = written(read.withColumn("hash", F.xxhash64("line")).drop("line"), "lines")
     passages = written(shared_passages(every.drop("leaf"), tree), "shared-passages")
     parsed = every.where(F.col("tokens") >= tree.min_tokens)
     # A leaf that few documents reach cannot hold a recurring template.
     leaves = parsed.select("leaf", "tokens", "id").distinct().groupBy("leaf", "tokens").count().where(tree.recurs("count"))
     leaves = written(leaves.select("leaf"), "full-leaves")
     reached = read.join(leaves, "leaf", "left_semi")
-    reached = reached.select("id", "pos", "leaf", "tokens", "hash", _masked(F.col("line")).alias("line"))
+    reached = reached.select("id", "pos", "leaf", "tokens", F.xxhash64("line").alias("hash"), _masked(F.col("line")).alias("line"))
     reached = written(reached.withColumn("kind", F.xxhash64("line")), "leaf-lines")
 
     # Only documents with such lines or passages need to be told from their copies.

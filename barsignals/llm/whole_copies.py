@@ -96,11 +96,11 @@ def open_pairs(rare: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataF
 
 def page_sketches(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``sketch`` of the documents whose ``id`` is ``among`` those given."""
-    # Null texts go before the split: a condition on its result would split every text twice.
-    words = docs.where(F.col(f"`{text}`").isNotNull()).select(F.col(key).alias("id"), F.split(F.col(text), " ").alias("words"))
+    # Splitting a text costs more than moving it, so the others go first.  Those given grow with the documents, so they are never broadcast.
+    given = docs.select(F.col(key).alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL").join(among.hint("merge"), "id", "left_semi")
+    words = given.select("id", F.split("text", " ").alias("words"))
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.hash(a, b))
-    sketches = words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
-    return sketches.join(among, "id", "left_semi")
+    return words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
 
 
 def copy_groups(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
