@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsignals.llm.storage import written
-from barsignals.llm.whole_copies import copy_groups
+from barsignals.llm.whole_copies import sketch, sketched_groups
 
 FIELD = "<*>"
 
@@ -66,6 +66,11 @@ def lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "
     """``id``, ``pos``, ``line`` with single blanks, number of ``tokens`` and ``leaf`` of each line; blank lines have no tokens."""
     # An outer explode needs no check of the split's result beforehand, which would split every text again.
     own = docs.where(F.col(f"`{text}`").isNotNull()).select(F.col(key).alias("id"), F.posexplode_outer(F.split(F.col(text), "\n")).alias("pos", "raw"))
+    return parsed_lines(own, tree)
+
+
+def parsed_lines(own: DataFrame, tree: Tree = TREE) -> DataFrame:
+    """The columns of ``lines`` for rows with ``id``, ``pos`` and ``raw``, a line as it stands in the text."""
     # Most lines have single blanks already; looking for others is cheaper than replacing.
     uneven = reduce(Column.__or__, [F.contains("raw", F.lit(blank)) for blank in ("  ", "\t", "\r", "\v", "\f")])
     own = own.select("id", "pos", F.trim(F.when(uneven, F.regexp_replace("raw", r"\s+", " ")).otherwise(F.col("raw"))).alias("line"))
@@ -119,23 +124,34 @@ def places(kinds: DataFrame) -> DataFrame:
     return each.where(F.col("token") != FIELD).select("leaf", "tokens", "kind", "n", F.xxhash64("leaf", "place", "token").alias("spot"))
 
 
+def chosen_pages(docs: DataFrame, chosen: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``id``, ``sketch`` and ``found`` (``pos`` and ``raw``), the lines at the positions ``at``, of the documents with an ``id`` in ``chosen``."""
+    own = docs.select(F.col(key).alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL")
+    # Those chosen grow with the documents, so they are never broadcast.
+    given = own.join(chosen.withColumnRenamed("id", "_id").hint("merge"), F.col("id").eqNullSafe(F.col("_id")))
+    split = given.select("id", "at", F.split("text", " ").alias("words"), F.split("text", "\n").alias("lines"))
+    numbered = F.transform("lines", lambda raw, pos: F.struct(pos.alias("pos"), raw.alias("raw")))
+    return split.select("id", sketch("words").alias("sketch"), F.filter(numbered, lambda line: F.array_contains("at", line.pos)).alias("found"))
+
+
 def recurring_lines(docs: DataFrame, tree: Tree = TREE, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``pos`` of the lines whose template recurs in as many documents as ``tree`` asks for, or that are in a shared passage, copies aside."""
-    read = lines(docs, tree, key, text)
-    # Most lines are needed by their hashes alone, so their texts are split again below instead of written here.
-    every = written(read.withColumn("hash", F.xxhash64("line")).drop("line"), "lines")
+    # Most lines are needed by their hashes alone, so their texts are not written.
+    every = written(lines(docs, tree, key, text).withColumn("hash", F.xxhash64("line")).drop("line"), "lines")
     passages = written(shared_passages(every.drop("leaf"), tree), "shared-passages")
     parsed = every.where(F.col("tokens") >= tree.min_tokens)
     # A leaf that few documents reach cannot hold a recurring template.
     leaves = parsed.select("leaf", "tokens", "id").distinct().groupBy("leaf", "tokens").count().where(tree.recurs("count"))
     leaves = written(leaves.select("leaf"), "full-leaves")
-    reached = read.join(leaves, "leaf", "left_semi")
+
+    # Only documents with lines in such leaves, or with passages, are read again: for the texts of these lines, and to be told from their copies.
+    places_in_text = parsed.join(leaves, "leaf", "left_semi").select("id", "pos").union(passages.select("id", F.lit(None).cast("int")))
+    pages = written(chosen_pages(docs, places_in_text.groupBy("id").agg(F.collect_set("pos").alias("at")), key, text), "pages")
+    # Rows that share an id have each other's positions too, so leaves are compared again.
+    reached = parsed_lines(pages.select("id", F.inline("found")), tree).join(leaves, "leaf", "left_semi")
     reached = reached.select("id", "pos", "leaf", "tokens", F.xxhash64("line").alias("hash"), _masked(F.col("line")).alias("line"))
     reached = written(reached.withColumn("kind", F.xxhash64("line")), "leaf-lines")
-
-    # Only documents with such lines or passages need to be told from their copies.
-    concerned = written(reached.select("id").union(passages.select("id")).distinct(), "concerned")
-    copies = written(copy_groups(docs, concerned, key, text), "copies")
+    copies = written(sketched_groups(pages.where("id IS NOT NULL").select("id", "sketch")), "copies")
     paged = lambda rows: rows.join(copies, "id", "left").withColumn("page", F.coalesce("component", "id"))
     repeated = _of_two(paged(passages), "passage", "page").select("id", F.explode(F.sequence("first", "last")).alias("pos"))
 

@@ -26,6 +26,8 @@ SIMILARITY = 0.65
 # Every so many hashes of a sketch, one is kept to tell about how many are below a limit.
 STEP = 4
 UNLIMITED = 2**31 - 1
+# Makes any hash positive.
+SIGN = 2**31
 
 
 def rare_hashes(sketches: DataFrame) -> DataFrame:
@@ -35,12 +37,15 @@ def rare_hashes(sketches: DataFrame) -> DataFrame:
     """
     each = sketches.select("id", F.size("sketch").alias("n"), F.explode("sketch").alias("hash"))
     shared = each.withColumn("documents", F.count("*").over(Window.partitionBy("hash"))).where("documents > 1")
-    ranked = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("documents", "hash"))).alias("shared"))
+    # One number for both, in the same order, is much cheaper to collect and sort than a pair.
+    rank = F.shiftleft("documents", 32) + F.col("hash") + SIGN
+    ranked = shared.groupBy("id", "n").agg(F.sort_array(F.collect_list(rank)).alias("shared"))
     # Hashes that no other document has are the rarest of all, so they take the first places.
     own = F.col("n") - F.size("shared")
     places = F.col("n") - F.ceil(SIMILARITY * F.col("n")) + 1 - own
     first = F.slice("shared", 1, F.greatest(places, F.lit(0)).cast("int"))
-    return ranked.select("id", own.alias("own"), F.posexplode(first).alias("pos", "s")).select("id", "s.hash", (F.col("own") + F.col("pos")).alias("place"))
+    each = ranked.select("id", own.alias("own"), F.posexplode(first).alias("pos", "rank"))
+    return each.select("id", (F.col("rank").bitwiseAND(2**32 - 1) - SIGN).cast("int").alias("hash"), (F.col("own") + F.col("pos")).alias("place"))
 
 
 def _end(sketch: Column) -> Column:
@@ -94,18 +99,26 @@ def open_pairs(rare: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataF
     return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
 
 
+def sketch(words: str) -> Column:
+    """The smallest hashes of neighbouring pairs in ``words``, a column of arrays."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.hash(a, b))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+
+
 def page_sketches(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``sketch`` of the documents whose ``id`` is ``among`` those given."""
     # Splitting a text costs more than moving it, so the others go first.  Those given grow with the documents, so they are never broadcast.
     given = docs.select(F.col(key).alias("id"), F.col(f"`{text}`").alias("text")).where("text IS NOT NULL").join(among.hint("merge"), "id", "left_semi")
-    words = given.select("id", F.split("text", " ").alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.hash(a, b))
-    return words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    return given.select("id", F.split("text", " ").alias("words")).select("id", sketch("words").alias("sketch"))
 
 
 def copy_groups(docs: DataFrame, among: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``id`` and ``component``, the smallest id of its copies, of the documents with copies whose ``id`` is ``among`` those given."""
-    sketches = written(page_sketches(docs, among, key, text), "page-sketches")
+    return sketched_groups(written(page_sketches(docs, among, key, text), "page-sketches"))
+
+
+def sketched_groups(sketches: DataFrame) -> DataFrame:
+    """``id`` and ``component``, the smallest id of its copies, of the documents with copies among those with ``sketches``, which are read repeatedly."""
     rare = written(rare_hashes(sketches), "rare-hashes")
     least = rare.withColumn("b", F.min("id").over(Window.partitionBy("hash"))).where("id != b")
     met = least.groupBy(F.col("id").alias("a"), "b").agg(F.count("*").alias("n"))
